@@ -1,0 +1,22 @@
+"""Writing report tables as Parquet datasets partitioned by report day."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def write_partitioned(df: DataFrame, path: str, partition_col: str = "date",
+                      mode: str = "overwrite") -> None:
+    """Writes ``df`` as Parquet partitioned by ``partition_col``.
+
+    Rows are clustered by the partition column first, so each task writes few day folders and
+    each day gets few files, instead of every task writing a small file into every day.
+    """
+    (df.repartition(partition_col)
+     .write.mode(mode).partitionBy(partition_col).parquet(path))
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Reads a dataset written by :func:`write_partitioned` with its columns in schema order."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
