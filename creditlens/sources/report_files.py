@@ -30,7 +30,8 @@ MAX_BROADCAST_FILES = 200_000
 
 
 def _strip_cr(c: Column) -> Column:
-    return F.regexp_replace(c, "\r$", "")
+    """Drops one carriage return at the very end of a line."""
+    return F.regexp_replace(c, "\r\\z", "")
 
 
 def _canonical_array() -> Column:
@@ -71,7 +72,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     bound = []
     for c in REPORT_COLUMNS:
         pos = F.array_position(F.col("columns"), F.lit(c))
-        bound.append(F.when(pos > 0, _unquote(F.element_at(fields, pos.cast("int")))).alias(c))
+        bound.append(F.when(pos > 0, _unquote(F.try_element_at(fields, pos.cast("int")))).alias(c))
     staged = rows.select("file_path", "line_no", "line", "delivered_at",
                          F.trim(text).alias("_trimmed"), F.size(fields).alias("_n_fields"),
                          F.size("columns").alias("_n_header"), *bound)
@@ -82,19 +83,28 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return staged.withColumn("reason", reason).drop("_trimmed", "_n_fields", "_n_header")
 
 
-def ingest_report_files(lines: DataFrame) -> DataFrame:
-    """Typed, cleaned report rows from every valid data line; columns absent from a header are
-    NULL and extra columns are dropped. Repeated lines stay."""
-    valid = classify_lines(lines).where(F.col("reason").isNull())
+def valid_rows_from(classified: DataFrame) -> DataFrame:
+    """Typed, cleaned report rows of the valid lines of :func:`classify_lines`' output."""
+    valid = classified.where(F.col("reason").isNull())
     cleaned = clean_report_columns(valid)
     return valid.select(*cleaned, F.col("file_path").alias("source_file"),
                         F.col("delivered_at").alias("ingested_at"))
 
 
+def quarantine_from(classified: DataFrame) -> DataFrame:
+    """The rejected lines of :func:`classify_lines`' output with their reasons."""
+    return classified.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
+
+
+def ingest_report_files(lines: DataFrame) -> DataFrame:
+    """Typed, cleaned report rows from every valid data line; columns absent from a header are
+    NULL and extra columns are dropped. Repeated lines stay."""
+    return valid_rows_from(classify_lines(lines))
+
+
 def quarantine_report_lines(lines: DataFrame) -> DataFrame:
     """Every rejected data line with its raw text and the reason."""
-    return (classify_lines(lines).where(F.col("reason").isNotNull())
-            .select("file_path", "line_no", "line", "reason"))
+    return quarantine_from(classify_lines(lines))
 
 
 def file_manifest(lines: DataFrame) -> DataFrame:
