@@ -65,22 +65,28 @@ def _unquote(field: Column) -> Column:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every data line (``line_no > 1``) with its fields bound by header name and a
-    ``reason`` (NULL for a valid line, else blank, field_count or bad_date)."""
-    rows = _with_headers(lines)
-    text = _strip_cr(F.col("line"))
-    fields = F.split(text, ",", -1)
-    bound = []
-    for c in REPORT_COLUMNS:
-        pos = F.array_position(F.col("columns"), F.lit(c))
-        bound.append(F.when(pos > 0, _unquote(F.try_element_at(fields, pos.cast("int")))).alias(c))
-    staged = rows.select("file_path", "line_no", "line", "delivered_at",
-                         F.trim(text).alias("_trimmed"), F.size(fields).alias("_n_fields"),
-                         F.size("columns").alias("_n_header"), *bound)
+    ``reason`` (NULL for a valid line, else blank, field_count or bad_date).
+
+    The work is split over successive projections (line text, then fields, then raw values,
+    then unquoted values) so that each intermediate is computed once per line rather than
+    once per output column.
+    """
+    base = ["file_path", "line_no", "line", "delivered_at"]
+    rows = _with_headers(lines).select(*base, "columns", _strip_cr(F.col("line")).alias("_text"))
+    rows = rows.select(*base, "columns", F.trim("_text").alias("_trimmed"),
+                       F.split("_text", ",", -1).alias("_fields"))
+    positions = {c: F.array_position(F.col("columns"), F.lit(c)).cast("int") for c in REPORT_COLUMNS}
+    rows = rows.select(
+        *base, "_trimmed", F.size("_fields").alias("_n_fields"), F.size("columns").alias("_n_header"),
+        *[F.when(pos > 0, F.try_element_at(F.col("_fields"), pos)).alias(f"_raw_{c}")
+          for c, pos in positions.items()])
+    rows = rows.select(*base, "_trimmed", "_n_fields", "_n_header",
+                       *[_unquote(F.col(f"_raw_{c}")).alias(c) for c in REPORT_COLUMNS])
     reason = (F.when(F.col("_trimmed") == "", F.lit(BLANK))
               .when(F.col("_n_header").isNull() | (F.col("_n_fields") != F.col("_n_header")),
                     F.lit(FIELD_COUNT))
               .when(parse_report_date(F.col("date")).isNull(), F.lit(BAD_DATE)))
-    return staged.withColumn("reason", reason).drop("_trimmed", "_n_fields", "_n_header")
+    return rows.withColumn("reason", reason).drop("_trimmed", "_n_fields", "_n_header")
 
 
 def valid_rows_from(classified: DataFrame) -> DataFrame:
