@@ -42,9 +42,11 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: header text (carriage return dropped, case kept) and its field names
     lower-cased and trimmed."""
     header = _strip_cr(F.col("line"))
-    return (lines.where(F.col("line_no") == 1)
-            .select("file_path", header.alias("header"))
-            .withColumn("columns", F.transform(F.split("header", ",", -1), lambda x: F.lower(F.trim(x)))))
+    # One header per path, even if a batch holds the same path twice (the latest delivery wins).
+    first_lines = (lines.where(F.col("line_no") == 1)
+                   .groupBy("file_path").agg(F.max_by(header, F.struct("delivered_at", header)).alias("header")))
+    return first_lines.withColumn(
+        "columns", F.transform(F.split("header", ",", -1), lambda x: F.lower(F.trim(x))))
 
 
 def _with_headers(lines: DataFrame) -> DataFrame:
@@ -165,7 +167,7 @@ def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
     one delivered file (daily report files are small); the lines are then parsed by
     :func:`ingest_report_files` like any other line table.
     """
-    files = (spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(path)
+    files = (spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
              .select(F.col("_metadata.file_path").alias("file_path"),
                      F.col("_metadata.file_modification_time").alias("delivered_at"),
                      F.split(F.col("value"), "\n", -1).alias("_lines")))

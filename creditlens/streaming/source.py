@@ -23,7 +23,7 @@ def landing_stream(spark: SparkSession, landing: str, fmt: str = LINES,
     if fmt == LINES:
         return reader.schema(REPORT_LINES_SCHEMA).parquet(landing)
     if fmt == CSV:
-        files = (reader.option("wholetext", "true").option("recursiveFileLookup", "true").text(landing)
+        files = (reader.option("recursiveFileLookup", "true").text(landing, wholetext=True)
                  .select(F.col("_metadata.file_path").alias("file_path"),
                          F.col("_metadata.file_modification_time").alias("delivered_at"),
                          F.split(F.col("value"), "\n", -1).alias("_lines")))
