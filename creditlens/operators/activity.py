@@ -1,8 +1,8 @@
 """Per-user activity: first and last report day, active days, recency and the admin table.
 
-The per-user profile comes from one pre-aggregation to (user, day) followed by one per-user
-aggregation: distinct active days are the number of (user, day) groups, and a user with a
-huge number of rows is reduced to at most one row per day before the per-user shuffle.
+The per-user profile is one aggregation whose only distinct aggregate is the active days:
+Spark combines rows by (user, day) before the shuffle by user, so a user with a huge number
+of rows is reduced to at most one row per day before the per-user stage.
 """
 
 from __future__ import annotations
@@ -24,23 +24,20 @@ DETAIL_COLUMNS = ["username", "category", "last_active", "days_ago", "active_day
                   "credits"]
 
 
-def user_day_totals(clean: DataFrame) -> DataFrame:
-    """Sums per (userid, report day); NULL sums where every value was NULL."""
-    return clean.groupBy("userid", "date").agg(
-        F.sum("total_messages").alias("messages"),
-        F.sum("chat_conversations").alias("conversations"),
-        F.sum("credits_used").alias("credits"))
-
-
 def _per_user(clean: DataFrame) -> DataFrame:
-    days = user_day_totals(clean)
-    return days.groupBy("userid").agg(
+    """Per-user activity dates and totals in one aggregation.
+
+    The active-day count is the only distinct aggregate, so Spark first combines rows by
+    (userid, date), map side and then across the cluster, and only then by userid: a user with
+    a huge number of rows reaches the per-user stage as at most one row per day.
+    """
+    return clean.groupBy("userid").agg(
         F.min("date").alias("first_active_date"),
         F.max("date").alias("last_active_date"),
-        F.count("date").alias("active_days"),
-        F.coalesce(F.sum("messages"), F.lit(0)).cast("long").alias("total_messages"),
-        F.coalesce(F.sum("conversations"), F.lit(0)).cast("long").alias("total_conversations"),
-        F.coalesce(F.sum("credits"), F.lit(0.0)).alias("total_credits"))
+        F.count_distinct("date").alias("active_days"),
+        F.coalesce(F.sum("total_messages"), F.lit(0)).cast("long").alias("total_messages"),
+        F.coalesce(F.sum("chat_conversations"), F.lit(0)).cast("long").alias("total_conversations"),
+        F.coalesce(F.sum("credits_used"), F.lit(0.0)).alias("total_credits"))
 
 
 def user_activity_span(clean: DataFrame) -> DataFrame:

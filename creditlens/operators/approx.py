@@ -30,9 +30,11 @@ def approx_distinct_users_by_month_client(clean: DataFrame, rsd: float = DISTINC
 def latest_tier_totals(clean: DataFrame) -> DataFrame:
     """All-time messages per non-NULL userid, with the tier of the user's latest report (the
     greatest tier text among that day's reports)."""
-    return (clean.where(F.col("userid").isNotNull())
-            .groupBy("userid")
-            .agg(sum_or_zero("total_messages").cast("long").alias("total_messages"),
+    per_day = (clean.where(F.col("userid").isNotNull())
+               .groupBy("userid", "date", "subscription_tier")
+               .agg(F.sum("total_messages").alias("m")))
+    return (per_day.groupBy("userid")
+            .agg(sum_or_zero("m").cast("long").alias("total_messages"),
                  F.max(F.struct("date", "subscription_tier")).alias("_latest"))
             .select("userid", F.col("_latest.subscription_tier").alias("subscription_tier"),
                     "total_messages"))

@@ -16,10 +16,16 @@ CREDIT_COLUMNS = ["userid", "username", "total_credits", "total_overage", "combi
 def per_user_credits(clean: DataFrame) -> DataFrame:
     """Per cleaned userid (NULL one row): base and overage sums, their sum, the largest cap
     (0 when none) and the greatest raw overage flag text."""
-    return (clean.groupBy("userid")
-            .agg(sum_or_zero("credits_used", 0.0).alias("total_credits"),
-                 sum_or_zero("overage_credits_used", 0.0).alias("total_overage"),
-                 F.coalesce(F.max("overage_cap"), F.lit(0.0)).alias("overage_cap"),
+    # The greatest flag text is a maximum over strings, which Spark can only aggregate by
+    # sorting; grouping by (user, flag) first keeps that sort to a few rows per user instead
+    # of every report row.
+    per_flag = (clean.groupBy("userid", "overage_enabled")
+                .agg(F.sum("credits_used").alias("c"), F.sum("overage_credits_used").alias("o"),
+                     F.max("overage_cap").alias("cap")))
+    return (per_flag.groupBy("userid")
+            .agg(sum_or_zero("c", 0.0).alias("total_credits"),
+                 sum_or_zero("o", 0.0).alias("total_overage"),
+                 F.coalesce(F.max("cap"), F.lit(0.0)).alias("overage_cap"),
                  F.max("overage_enabled").alias("overage_enabled"))
             .withColumn("combined_credits", F.col("total_credits") + F.col("total_overage")))
 
@@ -105,10 +111,14 @@ def overage_cap_utilization(clean: DataFrame) -> DataFrame:
 def plan_allowance_usage(clean: DataFrame, plan_tiers: DataFrame) -> DataFrame:
     """Per (userid, month): the tier of the user's latest report day that month (greatest tier
     text on ties), its included credits and the share of them used."""
-    per = (clean.where(F.col("userid").isNotNull())
-           .groupBy("userid", "month")
+    # Rows are first reduced to (user, month, day, tier) with a hash aggregation, so the
+    # struct maximum (a sort-based aggregation) only sees a few rows per user and month.
+    per_day = (clean.where(F.col("userid").isNotNull())
+               .groupBy("userid", "month", "date", "subscription_tier")
+               .agg(F.sum("credits_used").alias("c")))
+    per = (per_day.groupBy("userid", "month")
            .agg(F.max(F.struct("date", "subscription_tier")).alias("_latest"),
-                sum_or_zero("credits_used", 0.0).alias("credits_used"))
+                sum_or_zero("c", 0.0).alias("credits_used"))
            .select("userid", "month", F.col("_latest.subscription_tier").alias("tier"), "credits_used"))
     tiers = plan_tiers.select(F.col("subscription_tier").alias("_tier"), "included_credits")
     joined = join_dimension(per, tiers, per["tier"] == tiers["_tier"], "left", max_rows=10_000)

@@ -137,8 +137,9 @@ def segment_migration(clean: DataFrame, thresholds: SegmentThresholds = SegmentT
 def tier_change_history(clean: DataFrame) -> DataFrame:
     """Each user's tier as validity periods: consecutive report days on the same tier (the
     greatest tier text of a day) form one period, valid until the day before the next one."""
-    days = (_known_users(clean).where(F.col("subscription_tier").isNotNull())
-            .groupBy("userid", "date").agg(F.max("subscription_tier").alias("tier")))
+    tiers = (_known_users(clean).where(F.col("subscription_tier").isNotNull())
+             .select("userid", "date", "subscription_tier").distinct())
+    days = tiers.groupBy("userid", "date").agg(F.max("subscription_tier").alias("tier"))
     by_day = Window.partitionBy("userid").orderBy("date")
     starts = days.withColumn("_new", F.coalesce(F.lag("tier").over(by_day) != F.col("tier"), F.lit(True)))
     periods = (starts.withColumn("_period", F.sum(F.col("_new").cast("int")).over(by_day))

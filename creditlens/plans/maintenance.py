@@ -52,6 +52,9 @@ WHERE date IN (SELECT date FROM ingested WHERE date IS NOT NULL)"""
 def upsert_rows(spark: SparkSession, target: str, new_rows: DataFrame) -> None:
     """Merges ``new_rows`` into the current-row table at ``target`` by (day, user, client,
     profile), rewriting only the days present in ``new_rows``."""
+    if not report_table.exists(spark, target):
+        report_table.write_table(current_rows(new_rows), target)
+        return
     days = report_table.days_of(new_rows)
     if not days:
         return

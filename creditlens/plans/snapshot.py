@@ -4,6 +4,7 @@ rebuild from raw files."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ def dashboard_reports(clean: DataFrame, directory: DataFrame | None,
     activity profile are shared by several reports and are persisted once."""
     totals = engagement.per_user_totals(clean).persist(StorageLevel.MEMORY_AND_DISK)
     profile = activity.user_activity_profile(clean, directory, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    totals.count()
+    profile.count()
     detail = activity.activity_detail(profile)
     by_client = usage.usage_by_client(clean)
     top = engagement.top_users_by_messages(clean, directory)
@@ -61,17 +64,21 @@ def dashboard_reports(clean: DataFrame, directory: DataFrame | None,
 
 
 def write_reports(spark: SparkSession, reports: dict[str, Callable[[], DataFrame]], output: str,
-                  fmt: str = "parquet") -> DataFrame:
+                  fmt: str = "parquet", parallel_jobs: int = 4) -> DataFrame:
     """Writes each report to ``output/<report>`` (replacing earlier output) and returns one row
     per report with its folder and row count, read back from the written files."""
-    written = []
-    for name, build in reports.items():
+    def write_one(name: str) -> tuple[str, str, int]:
         path = f"{output}/{name}"
-        export_report(build(), path, fmt)
+        export_report(reports[name](), path, fmt)
         reader = spark.read.format(fmt)
         if fmt == "csv":
             reader = reader.option("header", True)
-        written.append((name, path, reader.load(path).count()))
+        return name, path, reader.load(path).count()
+
+    # The reports are independent Spark jobs; submitting a few at a time lets small reports
+    # fill the cluster while large ones run.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        written = list(pool.map(write_one, list(reports)))
     return spark.createDataFrame(written, SNAPSHOT_SCHEMA)
 
 

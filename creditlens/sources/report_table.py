@@ -29,6 +29,15 @@ def read_table(spark: SparkSession, path: str, schema=CLEAN_REPORT_SCHEMA) -> Da
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet dataset."""
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
+
+
 def read_table_or_empty(spark: SparkSession, path: str, schema=CLEAN_REPORT_SCHEMA) -> DataFrame:
     try:
         df = read_table(spark, path, schema)
