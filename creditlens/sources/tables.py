@@ -93,3 +93,27 @@ def catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "plan_tiers")
+
+
+def read_usage_csv(spark: SparkSession, root: str, account: str | None = None,
+                   region: str | None = None) -> DataFrame:
+    """Every daily report CSV under ``root`` (optionally one account and region) as raw rows.
+
+    Files are read with the explicit all-text schema (no inference pass), any folder nesting,
+    and header checking on: a file whose header does not match the eleven columns in order
+    fails the read instead of having its values silently shifted (such files go through the
+    header-binding parser of :mod:`creditlens.sources.report_files`). ``source_file`` is the
+    path each row came from.
+    """
+    path = root.rstrip("/")
+    if account:
+        path += f"/{account}/user_report"
+        if region:
+            path += f"/{region}"
+    from pyspark.sql import functions as F
+
+    return (spark.read.schema(RAW_REPORT_SCHEMA)
+            .option("header", True).option("enforceSchema", False).option("recursiveFileLookup", True)
+            .csv(path)
+            .select(*REPORT_COLUMNS, F.col("_metadata.file_path").alias("source_file"),
+                    F.col("_metadata.file_modification_time").alias("ingested_at")))
