@@ -58,9 +58,11 @@ def with_usernames(df: DataFrame, directory: DataFrame | None, id_col: str = "us
     if directory is None:
         return df.withColumn(name_col, F.col(id_col))
     if small:
-        keys = df.select(lookup_id(F.col(id_col)).alias("_key")).where(F.col("_key").isNotNull())
-        directory = directory.join(F.broadcast(keys.distinct()),
-                                   directory["user_id"] == F.col("_key"), "left_semi")
+        from creditlens.sources.join import join_dimension
+
+        keys = df.select(lookup_id(F.col(id_col)).alias("_key")).where(F.col("_key").isNotNull()).distinct()
+        directory = join_dimension(directory, keys, directory["user_id"] == keys["_key"], "left_semi",
+                                   max_rows=100_000)
     names = directory_names(directory)
     joined = df.join(names, lookup_id(df[id_col]) == names["_dir_id"], "left")
     return joined.withColumn(name_col, F.coalesce(F.col("_dir_name"), F.col(id_col))) \

@@ -31,7 +31,9 @@ UPSERT_SCHEMA = T.StructType([CLEAN_REPORT_SCHEMA[c] for c in UPSERT_COLUMNS])
 
 def current_rows(rows: DataFrame) -> DataFrame:
     """One row per key, chosen as described in the module docstring."""
-    rows = rows.select(*UPSERT_COLUMNS)
+    # Exact copies are collapsed first (map-side partial aggregation), so a redelivered file
+    # copied many times reaches the shuffles below as one row per map task.
+    rows = rows.select(*UPSERT_COLUMNS).distinct()
     newest = (rows.groupBy(*KEY).agg(F.max(F.struct(*NEWEST_FIRST)).alias("_newest"))
               .select(*[F.col(k).alias(f"_k_{k}") for k in KEY],
                       *[F.col(f"_newest.{c}").alias(f"_n_{c}") for c in NEWEST_FIRST]))

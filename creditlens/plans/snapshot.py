@@ -90,12 +90,11 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, output: str | None =
     output = output or new_work_dir(spark, "dashboard")
     raw = catalog.scan_catalogued_reports(tables.catalog_entries(spark, data_dir),
                                           tables.usage_reports(spark, data_dir), database, table)
-    clean = clean_usage_reports(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return write_reports(spark, dashboard_reports(clean, tables.user_directory(spark, data_dir), as_of),
-                             output)
-    finally:
-        clean.unpersist()
+    # The cleaned rows are not cached: each report scans only the columns it needs, which at
+    # scale is cheaper than holding every column of every row. Per-user frames are cached.
+    clean = clean_usage_reports(raw)
+    return write_reports(spark, dashboard_reports(clean, tables.user_directory(spark, data_dir), as_of),
+                         output)
 
 
 def reprocess_from_raw(spark: SparkSession, data_dir: str, output: str | None = None, as_of=None) -> DataFrame:
