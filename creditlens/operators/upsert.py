@@ -4,15 +4,15 @@ Newer deliveries replace older ones: the row with the latest ``ingested_at`` win
 from the greatest ``source_file``, then the largest ``total_messages`` and ``credits_used``,
 then the smallest remaining values in column order (NULLs lowest).
 
-Two aggregations, no window: the first keeps, per key, the greatest (ingested_at, source_file,
-total_messages, credits_used); the second keeps the smallest remaining values among the rows
-carrying that maximum. Both combine partially on the map side, so a key with a huge number of
-rows (a shared automation user) never has to be sorted in one task.
+This is a first-row-per-key window. Spark plans the ``row_number() = 1`` filter as a group
+limit that also runs before the shuffle, so every map task keeps only its best row per key:
+a key with a huge number of rows (a shared automation user, a file delivered many times)
+leaves each task as one row, and the shuffle carries at most one row per key and task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,19 +31,8 @@ UPSERT_SCHEMA = T.StructType([CLEAN_REPORT_SCHEMA[c] for c in UPSERT_COLUMNS])
 
 def current_rows(rows: DataFrame) -> DataFrame:
     """One row per key, chosen as described in the module docstring."""
-    # Exact copies are collapsed first (map-side partial aggregation), so a redelivered file
-    # copied many times reaches the shuffles below as one row per map task.
-    rows = rows.select(*UPSERT_COLUMNS).distinct()
-    newest = (rows.groupBy(*KEY).agg(F.max(F.struct(*NEWEST_FIRST)).alias("_newest"))
-              .select(*[F.col(k).alias(f"_k_{k}") for k in KEY],
-                      *[F.col(f"_newest.{c}").alias(f"_n_{c}") for c in NEWEST_FIRST]))
-    match = None
-    for k in KEY:
-        cond = rows[k].eqNullSafe(newest[f"_k_{k}"])
-        match = cond if match is None else match & cond
-    for c in NEWEST_FIRST:
-        match = match & rows[c].eqNullSafe(newest[f"_n_{c}"])
-    candidates = rows.join(newest, match, "left_semi")
-    chosen = candidates.groupBy(*KEY, *NEWEST_FIRST).agg(F.min(F.struct(*SMALLEST_FIRST)).alias("_rest"))
-    return chosen.select(*[F.col(f"_rest.{c}").alias(c) if c in SMALLEST_FIRST else F.col(c)
-                           for c in UPSERT_COLUMNS])
+    priority = ([F.desc_nulls_last(c) for c in NEWEST_FIRST]
+                + [F.asc_nulls_first(c) for c in SMALLEST_FIRST])
+    first = F.row_number().over(Window.partitionBy(*KEY).orderBy(*priority))
+    return (rows.select(*UPSERT_COLUMNS).withColumn("_rank", first)
+            .where(F.col("_rank") == 1).drop("_rank"))

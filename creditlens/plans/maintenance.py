@@ -3,6 +3,7 @@ upsert table."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,12 +56,16 @@ def upsert_rows(spark: SparkSession, target: str, new_rows: DataFrame) -> None:
     if not report_table.exists(spark, target):
         report_table.write_table(current_rows(new_rows), target)
         return
-    days = report_table.days_of(new_rows)
-    if not days:
-        return
-    existing = report_table.rows_of_days(spark, target, days, UPSERT_SCHEMA)
-    merged = current_rows(existing.unionByName(new_rows.select(*UPSERT_COLUMNS)))
-    report_table.replace_days(spark, target, merged, new_work_dir(spark, "upsert-stage"), UPSERT_SCHEMA)
+    new_rows = new_rows.select(*UPSERT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = report_table.days_of(new_rows)
+        if not days:
+            return
+        existing = report_table.rows_of_days(spark, target, days, UPSERT_SCHEMA)
+        merged = current_rows(existing.unionByName(new_rows))
+        report_table.replace_days(spark, target, merged, new_work_dir(spark, "upsert-stage"), UPSERT_SCHEMA)
+    finally:
+        new_rows.unpersist()
 
 
 def upsert_daily_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
