@@ -1,9 +1,11 @@
 """Ranking without funnelling a whole group through one task.
 
-* ``top_k_per_group`` keeps the k best rows of every group in two window passes: first within
-  (group, hash bucket of a spreading column), then within the group over the survivors. A
-  group that holds most of the rows is split over all buckets, and the second pass sees at most
-  ``buckets × k`` rows per group. The result is exact.
+* ``top_k_per_group`` keeps the k best rows of every group. For the usual small k, Spark
+  plans the ``row_number() <= k`` filter as a group limit that also runs before the shuffle,
+  so each map task sends at most k rows per group, however large the group. For k above the
+  optimizer's group-limit threshold it uses two window passes instead: first within (group,
+  hash bucket of a spreading column), then within the group over at most ``buckets × k``
+  survivors. The result is exact either way.
 * ``number_rows`` gives consecutive positions 1..n to a globally sorted frame: the sort is a
   range-partitioned shuffle, and positions are partition offsets (one small row per partition)
   plus the row index inside the partition.
@@ -29,11 +31,14 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
                     spread_col: str, rank_col: str = "rank", buckets: int | None = None) -> DataFrame:
     """The ``k`` first rows of each group under ``order`` (which must end with a unique
     tie-break), numbered 1..k in ``rank_col``."""
-    n = _buckets(df, buckets)
-    bucket = F.pmod(F.xxhash64(F.col(spread_col)), F.lit(n))
-    local = Window.partitionBy(*group_cols, bucket).orderBy(*order)
-    survivors = df.withColumn("_local_rank", F.row_number().over(local)) \
-        .where(F.col("_local_rank") <= k).drop("_local_rank")
+    limit_threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    survivors = df
+    if k > limit_threshold:
+        n = _buckets(df, buckets)
+        bucket = F.pmod(F.xxhash64(F.col(spread_col)), F.lit(n))
+        local = Window.partitionBy(*group_cols, bucket).orderBy(*order)
+        survivors = df.withColumn("_local_rank", F.row_number().over(local)) \
+            .where(F.col("_local_rank") <= k).drop("_local_rank")
     overall = Window.partitionBy(*group_cols).orderBy(*order)
     return survivors.withColumn(rank_col, F.row_number().over(overall)).where(F.col(rank_col) <= k)
 

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from creditlens.operators.ranking import number_rows, top_k_per_group
@@ -14,13 +16,14 @@ def _data(spark):
     return rows, spark.createDataFrame(rows, "grp string, userid string, v int")
 
 
-def test_top_k_per_group_matches_brute_force(spark):
+@pytest.mark.parametrize("k", [5, 1200])
+def test_top_k_per_group_matches_brute_force(spark, k):
     rows, df = _data(spark)
     got = {(r.grp, r.rank): r.userid for r in
-           top_k_per_group(df, ["grp"], [F.desc("v"), F.asc("userid")], 5, "userid", buckets=8).collect()}
+           top_k_per_group(df, ["grp"], [F.desc("v"), F.asc("userid")], k, "userid", buckets=8).collect()}
     expected = {}
     for g in {r[0] for r in rows}:
-        ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
+        ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:k]
         expected.update({(g, i + 1): r[1] for i, r in enumerate(ranked)})
     assert got == expected
 
