@@ -9,6 +9,11 @@ no watermark and no lateness cutoff: a late file for an old day simply adds to t
 
 Exact distinct counts cannot be merged this way; daily active users are therefore kept as
 HyperLogLog sketches (``hll_sketch_agg``), whose union is exact with respect to the sketch.
+
+Compaction keeps reads bounded: it merges everything up to the newest batch into a snapshot
+``snapshots/upto=<batch>`` (same columns as a partial result), and readers take the newest
+snapshot plus only the batches after it, pruned by the batch partition column. Older files
+are left in place and simply no longer read.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from creditlens.sources.report_files import ingest_report_files
 from creditlens.streaming.source import LINES, landing_stream, run_available
@@ -32,8 +38,43 @@ def _write_delta(partial: DataFrame, state: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(f"{state}/deltas"))
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        df = spark.read.parquet(path)
+        df.limit(0).collect()
+        return df
+    except AnalysisException:
+        return None
+
+
+def _latest_snapshot(spark: SparkSession, state: str) -> tuple[DataFrame | None, int | None]:
+    snapshots = _read_or_none(spark, f"{state}/snapshots")
+    if snapshots is None:
+        return None, None
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    return snapshots.where(F.col("upto") == upto).drop("upto"), upto
+
+
+def _partials(spark: SparkSession, state: str) -> DataFrame:
+    """The newest snapshot plus every batch after it, as partial results."""
+    snapshot, upto = _latest_snapshot(spark, state)
+    deltas = _read_or_none(spark, f"{state}/deltas")
+    parts = []
+    if snapshot is not None:
+        parts.append(snapshot)
+    if deltas is not None:
+        newer = deltas if upto is None else deltas.where(F.col("batch_id") > upto)
+        parts.append(newer.drop("batch_id"))
+    if not parts:
+        raise FileNotFoundError(f"no aggregate state under {state}")
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
 def _deltas(spark: SparkSession, state: str) -> DataFrame:
-    return spark.read.parquet(f"{state}/deltas")
+    return _partials(spark, state)
 
 
 def daily_partial(rows: DataFrame) -> DataFrame:
@@ -56,52 +97,91 @@ def daily_users_partial(rows: DataFrame) -> DataFrame:
         F.hll_sketch_agg("userid", HLL_LG_K).alias("users_sketch"))
 
 
+def merge_daily(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("date").agg(F.sum("messages").alias("messages"),
+                                        F.sum("conversations").alias("conversations"),
+                                        F.sum("credits").alias("credits"))
+
+
+def merge_users(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("userid").agg(
+        F.sum("total_messages").alias("total_messages"),
+        F.sum("total_conversations").alias("total_conversations"),
+        F.sum("total_credits").alias("total_credits"),
+        F.max("last_active_date").alias("last_active_date"))
+
+
+def merge_daily_users(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("date").agg(F.hll_union_agg("users_sketch").alias("users_sketch"))
+
+
 def read_daily_activity(spark: SparkSession, state: str) -> DataFrame:
     """Per report day: messages, conversations and credits over everything seen."""
-    return (_deltas(spark, state).groupBy("date")
-            .agg(F.coalesce(F.sum("messages"), F.lit(0)).cast("long").alias("messages"),
-                 F.coalesce(F.sum("conversations"), F.lit(0)).cast("long").alias("conversations"),
-                 F.coalesce(F.sum("credits"), F.lit(0.0)).alias("credits"))
+    return (merge_daily(_deltas(spark, state))
+            .select("date", F.coalesce("messages", F.lit(0)).cast("long").alias("messages"),
+                    F.coalesce("conversations", F.lit(0)).cast("long").alias("conversations"),
+                    F.coalesce("credits", F.lit(0.0)).alias("credits"))
             .orderBy("date"))
 
 
 def read_user_totals(spark: SparkSession, state: str) -> DataFrame:
     """Per cleaned userid: running totals and the last active day."""
-    return (_deltas(spark, state).groupBy("userid")
-            .agg(F.coalesce(F.sum("total_messages"), F.lit(0)).cast("long").alias("total_messages"),
-                 F.coalesce(F.sum("total_conversations"), F.lit(0)).cast("long").alias("total_conversations"),
-                 F.coalesce(F.sum("total_credits"), F.lit(0.0)).alias("total_credits"),
-                 F.max("last_active_date").alias("last_active_date")))
+    return (merge_users(_deltas(spark, state))
+            .select("userid",
+                    F.coalesce("total_messages", F.lit(0)).cast("long").alias("total_messages"),
+                    F.coalesce("total_conversations", F.lit(0)).cast("long").alias("total_conversations"),
+                    F.coalesce("total_credits", F.lit(0.0)).alias("total_credits"),
+                    "last_active_date"))
 
 
 def read_daily_active_users(spark: SparkSession, state: str) -> DataFrame:
     """Per report day: estimated distinct users over everything seen."""
-    return (_deltas(spark, state).groupBy("date")
-            .agg(F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).cast("long").alias("active_users_est"))
+    return (merge_daily_users(_deltas(spark, state))
+            .select("date", F.hll_sketch_estimate("users_sketch").cast("long").alias("active_users_est"))
             .orderBy("date"))
 
 
-AGGREGATES: dict[str, tuple[Callable[[DataFrame], DataFrame], Callable[[SparkSession, str], DataFrame]]] = {
-    "daily_activity": (daily_partial, read_daily_activity),
-    "user_totals": (user_partial, read_user_totals),
-    "daily_active_users": (daily_users_partial, read_daily_active_users),
+AGGREGATES: dict[str, tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame], DataFrame],
+                            Callable[[SparkSession, str], DataFrame]]] = {
+    "daily_activity": (daily_partial, merge_daily, read_daily_activity),
+    "user_totals": (user_partial, merge_users, read_user_totals),
+    "daily_active_users": (daily_users_partial, merge_daily_users, read_daily_active_users),
 }
 
 
 def seed_aggregate(kind: str, clean: DataFrame, state: str) -> None:
     """Loads the catalogued history (cleaned rows) into a running aggregate as batch -1."""
-    partial, _ = AGGREGATES[kind]
+    partial = AGGREGATES[kind][0]
     _write_delta(partial(clean), state, SEED_BATCH)
 
 
+def compact_aggregate(spark: SparkSession, kind: str, state: str) -> int | None:
+    """Merges the newest snapshot and all later batches into a snapshot up to the newest batch
+    and returns that batch id (None when there is nothing to compact). Idempotent."""
+    merge = AGGREGATES[kind][1]
+    deltas = _read_or_none(spark, f"{state}/deltas")
+    if deltas is None:
+        return None
+    newest = deltas.agg(F.max("batch_id")).first()[0]
+    _, upto = _latest_snapshot(spark, state)
+    if upto is not None and upto >= newest:
+        return upto
+    (merge(_partials(spark, state)).withColumn("upto", F.lit(newest).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("upto").parquet(f"{state}/snapshots"))
+    return newest
+
+
 def run_aggregate(spark: SparkSession, kind: str, landing: str, state: str, checkpoint: str,
-                  fmt: str = LINES, max_files_per_trigger: int = 64) -> DataFrame:
-    """Brings the running aggregate ``kind`` up to date with everything that has landed and
-    returns its current result."""
-    partial, read = AGGREGATES[kind]
+                  fmt: str = LINES, max_files_per_trigger: int = 64, compact: bool = True) -> DataFrame:
+    """Brings the running aggregate ``kind`` up to date with everything that has landed,
+    compacts it (unless ``compact=False``) and returns its current result."""
+    partial, _, read = AGGREGATES[kind]
 
     def on_batch(lines: DataFrame, batch_id: int) -> None:
         _write_delta(partial(ingest_report_files(lines)), state, int(batch_id))
 
     run_available(landing_stream(spark, landing, fmt, max_files_per_trigger), checkpoint, on_batch)
+    if compact:
+        compact_aggregate(spark, kind, state)
     return read(spark, state)

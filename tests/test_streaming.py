@@ -127,3 +127,23 @@ def test_running_aggregates_equal_batch_results(spark, work_dir):
             exact = {r.date: r.active_users for r in usage.daily_activity(union).collect()}
             for r in result.collect():
                 assert abs(r.active_users_est - exact[r.date]) <= max(5, 0.05 * exact[r.date])
+
+
+def test_compaction_keeps_results_across_runs(spark, work_dir):
+    seed = clean_usage_reports(raw_rows(spark))
+    landing, state, ckpt = (os.path.join(work_dir, n) for n in ("landing", "state", "ckpt"))
+    aggregates.seed_aggregate("user_totals", seed, state)
+    _land(spark, landing, WAVE1)
+    aggregates.run_aggregate(spark, "user_totals", landing, state, ckpt)
+    _land(spark, landing, WAVE2)
+    # New batches stay uncompacted here: the result must combine the snapshot with them.
+    result = aggregates.run_aggregate(spark, "user_totals", landing, state, ckpt, compact=False)
+    union = seed.unionByName(ingest_report_files(spark.createDataFrame(WAVE1, REPORT_LINES_SCHEMA))) \
+        .unionByName(ingest_report_files(spark.createDataFrame(WAVE2, REPORT_LINES_SCHEMA)))
+    expected = union.groupBy("userid").agg(
+        F.coalesce(F.sum("total_messages"), F.lit(0)).cast("long"),
+        F.coalesce(F.sum("chat_conversations"), F.lit(0)).cast("long"),
+        F.coalesce(F.sum("credits_used"), F.lit(0.0)), F.max("date")).collect()
+    assert_same_rows(result.collect(), expected)
+    assert aggregates.compact_aggregate(spark, "user_totals", state) == 1
+    assert_same_rows(aggregates.read_user_totals(spark, state).collect(), expected)
