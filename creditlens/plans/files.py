@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditlens.operators import usage
 from creditlens.plans.base import clean_reports
 from creditlens.plans.tables import read_partitioned, write_partitioned
+from creditlens.plans.usage import USAGE_BY_CLIENT_SQL
 from creditlens.session import new_work_dir
 from creditlens.sources import catalog as cat
 from creditlens.sources import report_files as rf
@@ -169,9 +170,5 @@ def export_reports(spark: SparkSession, data_dir: str, output: str | None = None
     return export_and_verify(report, path)
 
 
-def export_reports_sql() -> str:
-    from creditlens.plans.usage import USAGE_BY_CLIENT_SQL
-    return USAGE_BY_CLIENT_SQL
-
-
-EXPORT_REPORTS_SQL = export_reports_sql()
+# The exported report is the client breakdown, so its read-back equals that report.
+EXPORT_REPORTS_SQL = USAGE_BY_CLIENT_SQL

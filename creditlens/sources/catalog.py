@@ -50,10 +50,13 @@ def resolve_catalog_table(catalog: DataFrame, database: str, table: str | None =
 def scan_catalogued_reports(catalog: DataFrame, store: DataFrame, database: str = DEFAULT_DATABASE,
                             table: str | None = DEFAULT_TABLE) -> DataFrame:
     """The chosen table's report rows as raw text: the rows of ``store`` whose source file lies
-    under the table's location (all of them when the location is unknown).
+    under the table's location (all of them when the location is unknown). A database without
+    any catalogued table is an error, even with a configured table name.
 
     The location test is a prefix filter on ``source_file``, which Parquet scans push down.
     """
+    if not catalog.where(F.col("database_name") == database).limit(1).collect():
+        raise NoReportTable(f"no tables found in catalog database '{database}'")
     resolved = resolve_catalog_table(catalog, database, table).first()
     rows = store
     if resolved is not None and resolved["location"]:

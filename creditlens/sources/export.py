@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def export_report(report: DataFrame, path: str, fmt: str = "csv") -> None:
@@ -15,7 +16,7 @@ def export_report(report: DataFrame, path: str, fmt: str = "csv") -> None:
     writer.save(path)
 
 
-def read_report(report_schema, spark, path: str, fmt: str = "csv") -> DataFrame:
+def read_report(spark: SparkSession, path: str, report_schema: StructType, fmt: str = "csv") -> DataFrame:
     """Reads an exported report back with its schema (no inference)."""
     reader = spark.read.schema(report_schema).format(fmt)
     if fmt == "csv":
@@ -34,7 +35,7 @@ def export_and_verify(report: DataFrame, path: str, fmt: str = "csv") -> DataFra
     report = report.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         export_report(report, path, fmt)
-        back = read_report(report.schema, report.sparkSession, path, fmt)
+        back = read_report(report.sparkSession, path, report.schema, fmt)
         missing = report.exceptAll(back).limit(1).count()
         extra = back.exceptAll(report).limit(1).count()
     finally:

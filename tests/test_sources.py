@@ -44,3 +44,9 @@ def test_export_round_trip_and_overwrite(spark, work_dir):
     assert len(second) == len(first)
     with open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0]) as fh:
         assert fh.readline().strip() == ",".join(report.columns)
+
+
+def test_scan_fails_on_an_empty_database(spark):
+    store = spark.createDataFrame([], "date string, userid string, source_file string")
+    with pytest.raises(catalog.NoReportTable):
+        catalog.scan_catalogued_reports(_catalog(spark), store, "empty_db", "user_report")
