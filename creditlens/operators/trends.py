@@ -55,7 +55,7 @@ def dau_mau_stickiness(clean: DataFrame) -> DataFrame:
     span (0 on days without reports), monthly distinct users, and their ratio."""
     known = _known_users(clean)
     daily = known.groupBy("date").agg(F.count_distinct("userid").alias("dau"))
-    days = calendar_days(known)
+    days = calendar_days(daily)
     avg_dau = (days.join(daily, "date", "left")
                .groupBy(F.date_format("date", "yyyy-MM").alias("month"))
                .agg(F.avg(F.coalesce("dau", F.lit(0))).alias("avg_dau")))

@@ -66,8 +66,8 @@ def daily_activity(clean: DataFrame) -> DataFrame:
 def daily_activity_filled(clean: DataFrame) -> DataFrame:
     """The daily trend over every calendar day between the first and last report day, with
     zeros on days without reports."""
-    days = calendar_days(clean)
     daily = daily_activity(clean)
+    days = calendar_days(daily)
     return (days.join(daily, "date", "left")
             .select("date",
                     F.coalesce("messages", F.lit(0)).cast("long").alias("messages"),
@@ -103,20 +103,17 @@ def weekly_active_users_by_client(clean: DataFrame) -> DataFrame:
 def rolling_7day_active_users(clean: DataFrame) -> DataFrame:
     """Distinct users and messages over the trailing seven days, for every calendar day.
 
-    Each distinct (day, user) pair and each daily message sum is spread onto the seven days it
-    counts for, then grouped again: no window over users, no per-user state, and the fan-out
-    is a constant seven.
+    Rows are first reduced to (day, user) with their message sums (one scan; NULL ids keep
+    their messages). Each pair is then spread onto the seven days it counts for and grouped
+    again: no window over users, no per-user state, and the fan-out is a constant seven.
     """
-    days = calendar_days(clean)
-    spread = F.explode(F.sequence(F.col("date"), F.date_add(F.col("date"), 6)))
-    users = (clean.where(F.col("userid").isNotNull()).select("date", "userid").distinct()
-             .select(spread.alias("day"), "userid")
-             .groupBy("day").agg(F.count_distinct("userid").alias("users_7d")))
-    messages = (clean.groupBy("date").agg(F.sum("total_messages").alias("m"))
-                .select(spread.alias("day"), "m")
-                .groupBy("day").agg(F.sum("m").alias("messages_7d")))
-    return (days.join(users, days["date"] == users["day"], "left").drop("day")
-            .join(messages, days["date"] == messages["day"], "left").drop("day")
+    pairs = clean.groupBy("date", "userid").agg(F.sum("total_messages").alias("m"))
+    days = calendar_days(pairs)
+    spread = pairs.select(F.explode(F.sequence(F.col("date"), F.date_add(F.col("date"), 6))).alias("day"),
+                          "userid", "m")
+    window = spread.groupBy("day").agg(F.count_distinct("userid").alias("users_7d"),
+                                       F.sum("m").alias("messages_7d"))
+    return (days.join(window, days["date"] == window["day"], "left")
             .select("date",
                     F.coalesce("users_7d", F.lit(0)).cast("long").alias("users_7d"),
                     F.coalesce("messages_7d", F.lit(0)).cast("long").alias("messages_7d"))
