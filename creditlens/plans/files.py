@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.operators import usage
 from creditlens.plans.base import clean_reports
-from creditlens.plans.tables import read_partitioned, write_partitioned
 from creditlens.plans.usage import USAGE_BY_CLIENT_SQL
 from creditlens.session import new_work_dir
+from creditlens.sources import report_table
 from creditlens.sources import catalog as cat
 from creditlens.sources import report_files as rf
 from creditlens.sources import tables
 from creditlens.sources.export import export_and_verify
-from creditlens.sources.tables import CLEAN_REPORT_SCHEMA, REPORT_COLUMNS
+from creditlens.sources.tables import REPORT_COLUMNS
 
 
 def ingest_report_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -25,10 +25,10 @@ def ingest_report_files(spark: SparkSession, data_dir: str, output: str | None =
     classified = rf.classify_lines(lines).persist()
     try:
         rf.quarantine_from(classified).write.mode("overwrite").parquet(f"{path}/_quarantine")
-        write_partitioned(rf.valid_rows_from(classified), f"{path}/reports")
+        report_table.write_table(rf.valid_rows_from(classified), f"{path}/reports")
     finally:
         classified.unpersist()
-    return read_partitioned(spark, f"{path}/reports", CLEAN_REPORT_SCHEMA)
+    return report_table.read_table(spark, f"{path}/reports")
 
 
 _NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"

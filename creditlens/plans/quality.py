@@ -9,10 +9,10 @@ from creditlens.operators import identity as ident
 from creditlens.plans.base import (
     CLEAN_USAGE_REPORTS_CTE, DIRECTORY_NAMES_CTE, clean_reports, directory, lookup_sql, with_ctes,
 )
-from creditlens.plans.tables import read_partitioned, write_partitioned
 from creditlens.session import new_work_dir
+from creditlens.sources import report_table
 from creditlens.sources import tables
-from creditlens.sources.tables import CLEAN_REPORT_SCHEMA, REPORT_COLUMNS
+from creditlens.sources.tables import REPORT_COLUMNS
 
 
 def clean_usage_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -20,8 +20,8 @@ def clean_usage_reports(spark: SparkSession, data_dir: str, output: str | None =
     partitioned by report day (under ``output``, or a fresh folder in the checkpoint root);
     returns the stored table."""
     path = output or new_work_dir(spark, "clean_usage_reports")
-    write_partitioned(clean_reports(spark, data_dir), path)
-    return read_partitioned(spark, path, CLEAN_REPORT_SCHEMA)
+    report_table.write_table(clean_reports(spark, data_dir), path)
+    return report_table.read_table(spark, path)
 
 
 CLEAN_USAGE_REPORTS_SQL = with_ctes(CLEAN_USAGE_REPORTS_CTE, body="SELECT * FROM clean_usage_reports")
