@@ -15,11 +15,15 @@ plus the batch's rows. A batch already ``committed`` is skipped. Either way each
 are in the table exactly once.
 
 Bookkeeping lives inside the table folder in folders starting with ``_``, which readers of the
-table ignore: ``_loads`` (batch, phase, file) and ``_quarantine`` (batch, rejected lines).
+table ignore: ``_loads`` (stream, batch, phase, file) and ``_quarantine`` (stream, batch,
+rejected lines). The stream is named after its checkpoint, so starting over with a fresh
+checkpoint neither overwrites earlier records nor re-adds files they committed.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +39,18 @@ STARTED, COMMITTED = "started", "committed"
 
 LOADS_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType(), True),
+    T.StructField("stream", T.StringType(), True),
     T.StructField("load_id", T.LongType(), True),
     T.StructField("phase", T.StringType(), True),
 ])
 
 
+def stream_key(checkpoint: str) -> str:
+    """Names the stream behind a checkpoint, so batch numbers of two checkpoints (for example
+    after an operator starts a fresh one) never share records."""
+    return hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
+
 def _loads(spark: SparkSession, target: str) -> DataFrame:
     try:
         df = spark.read.schema(LOADS_SCHEMA).parquet(f"{target}/_loads")
@@ -49,33 +60,37 @@ def _loads(spark: SparkSession, target: str) -> DataFrame:
         return spark.createDataFrame([], LOADS_SCHEMA)
 
 
-def _record(files: DataFrame, target: str, load_id: int, phase: str) -> None:
-    (files.select("file_path", F.lit(load_id).cast("long").alias("load_id"), F.lit(phase).alias("phase"))
+def _record(files: DataFrame, target: str, stream: str, load_id: int, phase: str) -> None:
+    (files.select("file_path", F.lit(stream).alias("stream"), F.lit(load_id).cast("long").alias("load_id"),
+                  F.lit(phase).alias("phase"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_id", "phase").parquet(f"{target}/_loads"))
+     .partitionBy("stream", "load_id", "phase").parquet(f"{target}/_loads"))
+
 
+def ingest_batch(lines: DataFrame, load_id: int, target: str, stream: str = "default") -> None:
+    """Adds one batch of delivered lines to the report table at ``target`` exactly once.
 
-def ingest_batch(lines: DataFrame, load_id: int, target: str) -> None:
-    """Adds one batch of delivered lines to the report table at ``target`` exactly once."""
+    Files committed by any batch of any stream are skipped; ``stream`` and ``load_id`` name
+    this batch's own records."""
     spark = lines.sparkSession
     loads = _loads(spark, target)
-    mine = loads.where(F.col("load_id") == load_id)
-    phases = {r[0] for r in mine.select("phase").distinct().collect()}
+    this_batch = (F.col("stream") == stream) & (F.col("load_id") == load_id)
+    phases = {r[0] for r in loads.where(this_batch).select("phase").distinct().collect()}
     if COMMITTED in phases:
         return
-    done = loads.where((F.col("phase") == COMMITTED) & (F.col("load_id") < load_id)).select("file_path")
+    done = loads.where((F.col("phase") == COMMITTED) & ~this_batch).select("file_path")
     fresh = lines.join(done, "file_path", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         files = fresh.select("file_path").distinct()
         if not files.limit(1).collect():
-            _record(files, target, load_id, COMMITTED)
             return
-        _record(files, target, load_id, STARTED)
+        _record(files, target, stream, load_id, STARTED)
         classified = classify_lines(fresh).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            (quarantine_from(classified).withColumn("load_id", F.lit(load_id).cast("long"))
+            (quarantine_from(classified)
+             .withColumn("stream", F.lit(stream)).withColumn("load_id", F.lit(load_id).cast("long"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("load_id").parquet(f"{target}/_quarantine"))
+             .partitionBy("stream", "load_id").parquet(f"{target}/_quarantine"))
             rows = valid_rows_from(classified)
             if STARTED in phases:
                 _replace_interrupted(spark, target, rows, files)
@@ -83,7 +98,7 @@ def ingest_batch(lines: DataFrame, load_id: int, target: str) -> None:
                 report_table.append_rows(rows, target)
         finally:
             classified.unpersist()
-        _record(files, target, load_id, COMMITTED)
+        _record(files, target, stream, load_id, COMMITTED)
     finally:
         fresh.unpersist()
 
@@ -111,14 +126,15 @@ def incremental_ingest(spark: SparkSession, landing: str, target: str, checkpoin
 
     Safe to run again at any time: with no new files nothing changes; after a stop it resumes
     from ``checkpoint`` without losing or duplicating rows."""
+    key = stream_key(checkpoint)
     stream = landing_stream(spark, landing, fmt, max_files_per_trigger)
-    run_available(stream, checkpoint, lambda df, batch_id: ingest_batch(df, int(batch_id), target))
+    run_available(stream, checkpoint, lambda df, batch_id: ingest_batch(df, int(batch_id), target, key))
     return report_table.read_table(spark, target)
 
 
 def quarantined_lines(spark: SparkSession, target: str) -> DataFrame:
     """The rejected lines recorded by all ingest batches."""
-    schema = "file_path string, line_no int, line string, reason string, load_id long"
+    schema = "file_path string, line_no int, line string, reason string, stream string, load_id long"
     try:
         return spark.read.schema(schema).parquet(f"{target}/_quarantine")
     except AnalysisException:

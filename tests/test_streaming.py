@@ -79,13 +79,24 @@ def test_interrupted_batch_is_replaced_not_duplicated(spark, work_dir, seeded):
     lines = spark.createDataFrame(WAVE1, REPORT_LINES_SCHEMA)
     files = lines.select("file_path").distinct()
     # An earlier attempt of batch 0 recorded its start and appended part of its rows, then died.
-    ingest._record(files, target, 0, ingest.STARTED)
+    ingest._record(files, target, "s", 0, ingest.STARTED)
     report_table.append_rows(ingest_report_files(lines).limit(2), target)
-    ingest.ingest_batch(lines, 0, target)
-    ingest.ingest_batch(lines, 0, target)  # replay after commit changes nothing
+    ingest.ingest_batch(lines, 0, target, "s")
+    ingest.ingest_batch(lines, 0, target, "s")  # replay after commit changes nothing
     assert_same_rows(report_table.read_table(spark, target).collect(), _expected(spark, seed, WAVE1))
 
 
+def test_fresh_checkpoint_adds_nothing_twice(spark, work_dir, seeded):
+    target, seed = seeded
+    landing = os.path.join(work_dir, "landing")
+    _land(spark, landing, WAVE1)
+    ingest.incremental_ingest(spark, landing, target, os.path.join(work_dir, "ckpt-a"))
+    # An operator starts over with a new checkpoint: batch numbers restart, files do not.
+    _land(spark, landing, WAVE2)
+    table = ingest.incremental_ingest(spark, landing, target, os.path.join(work_dir, "ckpt-b"))
+    assert_same_rows(table.collect(), _expected(spark, seed, WAVE1, WAVE2))
+
+
 def test_csv_landing(spark, work_dir, seeded):
     target, seed = seeded
     landing, ckpt = os.path.join(work_dir, "csv_landing"), os.path.join(work_dir, "ckpt")
