@@ -1,6 +1,7 @@
 """Running aggregates kept current as report files arrive.
 
-Each aggregate is a table of per-batch partial results (``deltas``), partitioned by batch id.
+Each aggregate is a table of per-batch partial results (``deltas``), partitioned by the stream
+(named after its checkpoint) and batch id; a state folder is fed by one checkpoint only.
 A micro-batch parses its lines, aggregates them by key and overwrites its own batch folder, so
 a replayed batch rewrites the same folder and counts once. Reading the aggregate merges the
 partial results by key: sums add, the last active day is a maximum and distinct-user sketches
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from creditlens.sources.report_files import ingest_report_files
+from creditlens.streaming.ingest import stream_key
 from creditlens.streaming.source import LINES, landing_stream, run_available
 
 SEED_BATCH = -1
@@ -32,10 +34,13 @@ SEED_BATCH = -1
 HLL_LG_K = 14
 
 
-def _write_delta(partial: DataFrame, state: str, batch_id: int) -> None:
-    (partial.withColumn("batch_id", F.lit(batch_id).cast("long"))
+SEED_STREAM = "seed"
+
+
+def _write_delta(partial: DataFrame, state: str, stream: str, batch_id: int) -> None:
+    (partial.withColumn("stream", F.lit(stream)).withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(f"{state}/deltas"))
+     .partitionBy("stream", "batch_id").parquet(f"{state}/deltas"))
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -64,7 +69,7 @@ def _partials(spark: SparkSession, state: str) -> DataFrame:
         parts.append(snapshot)
     if deltas is not None:
         newer = deltas if upto is None else deltas.where(F.col("batch_id") > upto)
-        parts.append(newer.drop("batch_id"))
+        parts.append(newer.drop("stream", "batch_id"))
     if not parts:
         raise FileNotFoundError(f"no aggregate state under {state}")
     result = parts[0]
@@ -152,7 +157,7 @@ AGGREGATES: dict[str, tuple[Callable[[DataFrame], DataFrame], Callable[[DataFram
 def seed_aggregate(kind: str, clean: DataFrame, state: str) -> None:
     """Loads the catalogued history (cleaned rows) into a running aggregate as batch -1."""
     partial = AGGREGATES[kind][0]
-    _write_delta(partial(clean), state, SEED_BATCH)
+    _write_delta(partial(clean), state, SEED_STREAM, SEED_BATCH)
 
 
 def compact_aggregate(spark: SparkSession, kind: str, state: str) -> int | None:
@@ -177,9 +182,16 @@ def run_aggregate(spark: SparkSession, kind: str, landing: str, state: str, chec
     """Brings the running aggregate ``kind`` up to date with everything that has landed,
     compacts it (unless ``compact=False``) and returns its current result."""
     partial, _, read = AGGREGATES[kind]
+    key = stream_key(checkpoint)
+    deltas = _read_or_none(spark, f"{state}/deltas")
+    if deltas is not None:
+        owners = {r[0] for r in deltas.select("stream").distinct().collect()} - {SEED_STREAM, key}
+        if owners:
+            raise ValueError(f"aggregate state {state} is fed by another checkpoint; a new "
+                             "checkpoint would count every landed file again")
 
     def on_batch(lines: DataFrame, batch_id: int) -> None:
-        _write_delta(partial(ingest_report_files(lines)), state, int(batch_id))
+        _write_delta(partial(ingest_report_files(lines)), state, key, int(batch_id))
 
     run_available(landing_stream(spark, landing, fmt, max_files_per_trigger), checkpoint, on_batch)
     if compact:

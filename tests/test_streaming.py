@@ -158,3 +158,12 @@ def test_compaction_keeps_results_across_runs(spark, work_dir):
     assert_same_rows(result.collect(), expected)
     assert aggregates.compact_aggregate(spark, "user_totals", state) == 1
     assert_same_rows(aggregates.read_user_totals(spark, state).collect(), expected)
+
+
+def test_aggregate_state_refuses_a_second_checkpoint(spark, work_dir):
+    landing, state = os.path.join(work_dir, "landing"), os.path.join(work_dir, "state")
+    _land(spark, landing, WAVE1)
+    aggregates.seed_aggregate("daily_activity", clean_usage_reports(raw_rows(spark)), state)
+    aggregates.run_aggregate(spark, "daily_activity", landing, state, os.path.join(work_dir, "ckpt-a"))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        aggregates.run_aggregate(spark, "daily_activity", landing, state, os.path.join(work_dir, "ckpt-b"))
