@@ -26,7 +26,7 @@ BLANK, FIELD_COUNT, BAD_DATE = "blank", "field_count", "bad_date"
 
 # Header tables hold one small row per file; above this many files they are shuffled instead
 # of broadcast.
-MAX_BROADCAST_FILES = 200_000
+MAX_BROADCAST_FILES = 100_000
 
 
 def _strip_cr(c: Column) -> Column:
