@@ -6,7 +6,8 @@ Three ways of changing it:
                       touches only the rows being added);
 * ``replace_days``  – the complete new content of some days replaces those day folders and
                       nothing else (backfills, upserts, recovery of an interrupted append);
-* ``write_table``   – a full rewrite (first load or a rebuild from raw files).
+* ``write_table``   – a full rewrite (first load or a rebuild from raw files);
+* ``compact_days``  – the same rows of some days rewritten into few files.
 
 ``replace_days`` never reads and overwrites the same files in one job: the new content is first
 written to a staging folder under the shared checkpoint root and the day folders are then
@@ -82,3 +83,10 @@ def rows_of_days(spark: SparkSession, path: str, days: list, schema=CLEAN_REPORT
     if any(d is None for d in days):
         keep = keep | F.col(PARTITION_COLUMN).isNull()
     return table.where(keep)
+
+
+def compact_days(spark: SparkSession, path: str, days: list, staging: str,
+                 schema=CLEAN_REPORT_SCHEMA) -> None:
+    """Rewrites the given day folders with their current rows in few files (incremental
+    appends leave several small files per day). Row content does not change."""
+    replace_days(spark, path, rows_of_days(spark, path, days, schema), staging, schema)

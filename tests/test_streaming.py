@@ -167,3 +167,14 @@ def test_aggregate_state_refuses_a_second_checkpoint(spark, work_dir):
     aggregates.run_aggregate(spark, "daily_activity", landing, state, os.path.join(work_dir, "ckpt-a"))
     with pytest.raises(ValueError, match="another checkpoint"):
         aggregates.run_aggregate(spark, "daily_activity", landing, state, os.path.join(work_dir, "ckpt-b"))
+
+
+def test_compacting_days_keeps_rows(spark, work_dir, seeded):
+    target, seed = seeded
+    landing = os.path.join(work_dir, "landing")
+    _land(spark, landing, WAVE1)
+    before = ingest.incremental_ingest(spark, landing, target, os.path.join(work_dir, "ckpt"),
+                                       max_files_per_trigger=1).collect()
+    days = report_table.days_of(report_table.read_table(spark, target))
+    report_table.compact_days(spark, target, days, os.path.join(work_dir, "stage"))
+    assert_same_rows(report_table.read_table(spark, target).collect(), before)
