@@ -105,11 +105,9 @@ def ingest_batch(lines: DataFrame, load_id: int, target: str, stream: str = "def
 
 def _replace_interrupted(spark: SparkSession, target: str, rows: DataFrame, files: DataFrame) -> None:
     """Rewrites the days touched by an interrupted batch: their rows minus any rows of the
-    batch's files, plus the batch's rows."""
-    table = report_table.read_table_or_empty(spark, target)
-    stale = table.join(files.withColumnRenamed("file_path", "source_file"), "source_file", "left_semi")
-    days = sorted(set(report_table.days_of(rows)) | set(report_table.days_of(stale)),
-                  key=lambda d: (d is None, d))
+    batch's files, plus the batch's rows. Rows an earlier attempt wrote come from the same
+    files, so they lie in the same days, and only those day folders are read."""
+    days = sorted(d for d in report_table.days_of(rows) if d is not None)
     kept = report_table.rows_of_days(spark, target, days).join(
         files.withColumnRenamed("file_path", "source_file"), "source_file", "left_anti")
     report_table.replace_days(spark, target, kept.unionByName(rows), new_work_dir(spark, "replace-days"))
