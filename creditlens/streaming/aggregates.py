@@ -32,8 +32,6 @@ from creditlens.streaming.source import LINES, landing_stream, run_available
 SEED_BATCH = -1
 # log2 of the sketch's bucket count: 2^14 buckets give about 0.8% relative standard error.
 HLL_LG_K = 14
-
-
 SEED_STREAM = "seed"
 
 
@@ -78,10 +76,6 @@ def _partials(spark: SparkSession, state: str) -> DataFrame:
     return result
 
 
-def _deltas(spark: SparkSession, state: str) -> DataFrame:
-    return _partials(spark, state)
-
-
 def daily_partial(rows: DataFrame) -> DataFrame:
     return rows.groupBy("date").agg(
         F.sum("total_messages").alias("messages"),
@@ -122,7 +116,7 @@ def merge_daily_users(partials: DataFrame) -> DataFrame:
 
 def read_daily_activity(spark: SparkSession, state: str) -> DataFrame:
     """Per report day: messages, conversations and credits over everything seen."""
-    return (merge_daily(_deltas(spark, state))
+    return (merge_daily(_partials(spark, state))
             .select("date", F.coalesce("messages", F.lit(0)).cast("long").alias("messages"),
                     F.coalesce("conversations", F.lit(0)).cast("long").alias("conversations"),
                     F.coalesce("credits", F.lit(0.0)).alias("credits"))
@@ -131,7 +125,7 @@ def read_daily_activity(spark: SparkSession, state: str) -> DataFrame:
 
 def read_user_totals(spark: SparkSession, state: str) -> DataFrame:
     """Per cleaned userid: running totals and the last active day."""
-    return (merge_users(_deltas(spark, state))
+    return (merge_users(_partials(spark, state))
             .select("userid",
                     F.coalesce("total_messages", F.lit(0)).cast("long").alias("total_messages"),
                     F.coalesce("total_conversations", F.lit(0)).cast("long").alias("total_conversations"),
@@ -141,7 +135,7 @@ def read_user_totals(spark: SparkSession, state: str) -> DataFrame:
 
 def read_daily_active_users(spark: SparkSession, state: str) -> DataFrame:
     """Per report day: estimated distinct users over everything seen."""
-    return (merge_daily_users(_deltas(spark, state))
+    return (merge_daily_users(_partials(spark, state))
             .select("date", F.hll_sketch_estimate("users_sketch").cast("long").alias("active_users_est"))
             .orderBy("date"))
 

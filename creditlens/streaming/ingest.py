@@ -48,7 +48,8 @@ LOADS_SCHEMA = T.StructType([
 def stream_key(checkpoint: str) -> str:
     """Names the stream behind a checkpoint, so batch numbers of two checkpoints (for example
     after an operator starts a fresh one) never share records."""
-    return hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+    # The letter keeps the folder value textual when partition types are inferred on read.
+    return "s" + hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:16]
 
 
 def _loads(spark: SparkSession, target: str) -> DataFrame:
