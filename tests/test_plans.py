@@ -32,3 +32,31 @@ def test_scan_reads_only_needed_columns(spark):
 def test_catalogued_scan_pushes_location_filter(spark):
     plan = _plan(files.scan_catalogued_reports(spark, data_dir("sf0.001")))
     assert "StringStartsWith(source_file" in plan
+
+
+def _stage_below_first_exchange(plan: str) -> str:
+    lines = plan.splitlines()
+    first = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    return "\n".join(lines[first + 1:])
+
+
+def test_per_user_totals_aggregate_before_shuffling(spark):
+    from creditlens.operators.engagement import per_user_totals
+    from creditlens.plans.base import clean_reports
+
+    plan = _plan(per_user_totals(clean_reports(spark, data_dir("sf0.001"))))
+    assert "partial_sum" in _stage_below_first_exchange(plan)
+
+
+@pytest.mark.parametrize("job", [engagement.top_users_per_client, "current_rows"],
+                         ids=["top_users_per_client", "current_rows"])
+def test_group_limits_run_before_the_shuffle(spark, job):
+    if job == "current_rows":
+        from creditlens.operators.upsert import current_rows
+        from creditlens.plans.base import clean_reports
+
+        df = current_rows(clean_reports(spark, data_dir("sf0.001")))
+    else:
+        df = job(spark, data_dir("sf0.001"))
+    below = _stage_below_first_exchange(_plan(df))
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in below.splitlines())
