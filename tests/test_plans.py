@@ -3,7 +3,10 @@
 import pytest
 
 from conftest import data_dir
+from creditlens.operators.engagement import per_user_totals
+from creditlens.operators.upsert import current_rows
 from creditlens.plans import activity, credits, engagement, files, quality, trends, usage
+from creditlens.plans.base import clean_reports
 
 
 def _plan(df) -> str:
@@ -41,22 +44,17 @@ def _stage_below_first_exchange(plan: str) -> str:
 
 
 def test_per_user_totals_aggregate_before_shuffling(spark):
-    from creditlens.operators.engagement import per_user_totals
-    from creditlens.plans.base import clean_reports
-
     plan = _plan(per_user_totals(clean_reports(spark, data_dir("sf0.001"))))
     assert "partial_sum" in _stage_below_first_exchange(plan)
 
 
-@pytest.mark.parametrize("job", [engagement.top_users_per_client, "current_rows"],
-                         ids=["top_users_per_client", "current_rows"])
-def test_group_limits_run_before_the_shuffle(spark, job):
-    if job == "current_rows":
-        from creditlens.operators.upsert import current_rows
-        from creditlens.plans.base import clean_reports
+GROUP_LIMITED = {
+    "top_users_per_client": lambda spark: engagement.top_users_per_client(spark, data_dir("sf0.001")),
+    "current_rows": lambda spark: current_rows(clean_reports(spark, data_dir("sf0.001"))),
+}
+
 
-        df = current_rows(clean_reports(spark, data_dir("sf0.001")))
-    else:
-        df = job(spark, data_dir("sf0.001"))
-    below = _stage_below_first_exchange(_plan(df))
+@pytest.mark.parametrize("name", sorted(GROUP_LIMITED))
+def test_group_limits_run_before_the_shuffle(spark, name):
+    below = _stage_below_first_exchange(_plan(GROUP_LIMITED[name](spark)))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in below.splitlines())
