@@ -24,10 +24,11 @@ SNAPSHOT_SCHEMA = T.StructType([
 ])
 
 
-def dashboard_reports(clean: DataFrame, directory: DataFrame | None,
-                      as_of=None) -> dict[str, Callable[[], DataFrame]]:
-    """Every report of the dashboard over one set of cleaned rows. The per-user totals and the
-    activity profile are shared by several reports and are persisted once."""
+def dashboard_reports(clean: DataFrame, directory: DataFrame | None, as_of=None
+                      ) -> tuple[dict[str, Callable[[], DataFrame]], list[DataFrame]]:
+    """Every report of the dashboard over one set of cleaned rows, and the frames cached for
+    them: the per-user totals and the activity profile feed several reports and are computed
+    once. Unpersist the cached frames when the reports are written."""
     totals = engagement.per_user_totals(clean).persist(StorageLevel.MEMORY_AND_DISK)
     profile = activity.user_activity_profile(clean, directory, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     totals.count()
@@ -60,7 +61,7 @@ def dashboard_reports(clean: DataFrame, directory: DataFrame | None,
         "activity_summary": lambda: activity.activity_summary(detail),
         "most_recent_users": lambda: activity.most_recent_users(profile),
         "most_active_users": lambda: activity.most_active_users(profile),
-    }
+    }, [totals, profile]
 
 
 def write_reports(spark: SparkSession, reports: dict[str, Callable[[], DataFrame]], output: str,
@@ -93,8 +94,16 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, output: str | None =
     # The cleaned rows are not cached: each report scans only the columns it needs, which at
     # scale is cheaper than holding every column of every row. Per-user frames are cached.
     clean = clean_usage_reports(raw)
-    return write_reports(spark, dashboard_reports(clean, tables.user_directory(spark, data_dir), as_of),
-                         output)
+    return _write_dashboard(spark, clean, tables.user_directory(spark, data_dir), as_of, output)
+
+
+def _write_dashboard(spark: SparkSession, clean: DataFrame, directory: DataFrame, as_of, output: str) -> DataFrame:
+    reports, cached = dashboard_reports(clean, directory, as_of)
+    try:
+        return write_reports(spark, reports, output)
+    finally:
+        for frame in cached:
+            frame.unpersist()
 
 
 def reprocess_from_raw(spark: SparkSession, data_dir: str, output: str | None = None, as_of=None) -> DataFrame:
@@ -105,7 +114,6 @@ def reprocess_from_raw(spark: SparkSession, data_dir: str, output: str | None =
         ingest_report_files(tables.report_lines(spark, data_dir)))
     report_table.write_table(rebuilt, f"{output}/report_table")
     clean = report_table.read_table(spark, f"{output}/report_table")
-    summary = write_reports(spark, dashboard_reports(clean, tables.user_directory(spark, data_dir), as_of),
-                            f"{output}/reports")
+    summary = _write_dashboard(spark, clean, tables.user_directory(spark, data_dir), as_of, f"{output}/reports")
     table_row = spark.createDataFrame([("report_table", f"{output}/report_table", clean.count())], SNAPSHOT_SCHEMA)
     return table_row.unionByName(summary)
