@@ -42,15 +42,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs keep their working tables, streaming checkpoints and lineage cuts there, so that every
-    executor and a restarted driver see the same files. The setting must come from the cluster;
-    this never falls back to a machine-local folder.
+    executor and a restarted driver see the same files. When the session names no checkpoint
+    folder, a folder inside the session's table warehouse (``spark.sql.warehouse.dir``, shared
+    storage on a cluster) is used instead; never a machine-local temporary folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at storage shared by the whole cluster")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at storage shared by the whole cluster")
+        root = f"{warehouse.rstrip('/')}/_creditlens_work"
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
