@@ -50,3 +50,17 @@ def test_scan_fails_on_an_empty_database(spark):
     store = spark.createDataFrame([], "date string, userid string, source_file string")
     with pytest.raises(catalog.NoReportTable):
         catalog.scan_catalogued_reports(_catalog(spark), store, "empty_db", "user_report")
+
+
+def test_session_catalog_choice(spark, work_dir):
+    spark.sql("CREATE DATABASE IF NOT EXISTS creditlens_choice_test")
+    # The session catalog keeps table names in lower case.
+    for name in ("zeta_reports", "alpha_reports"):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS creditlens_choice_test.{name} (date STRING) USING parquet "
+                  f"LOCATION '{work_dir}/{name}'")
+    assert catalog.resolve_session_table(spark, "creditlens_choice_test") == "creditlens_choice_test.alpha_reports"
+    assert catalog.resolve_session_table(spark, "creditlens_choice_test", "zeta_reports") == \
+        "creditlens_choice_test.zeta_reports"
+    spark.sql("CREATE DATABASE IF NOT EXISTS creditlens_empty_test")
+    with pytest.raises(catalog.NoReportTable):
+        catalog.resolve_session_table(spark, "creditlens_empty_test")
