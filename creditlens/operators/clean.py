@@ -147,3 +147,19 @@ def userid_spelling_variants(raw: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("userid")).alias("spellings"),
                  F.count(F.lit(1)).alias("rows"))
             .where(F.size("spellings") >= 2))
+
+
+class UnparsableReportDay(ValueError):
+    """A report row carries a day that is not a real ``yyyy-M-d`` date."""
+
+
+def require_report_days(raw: DataFrame) -> DataFrame:
+    """Fails when any non-NULL report day does not parse, naming one offending value; returns
+    ``raw`` unchanged otherwise. For pipelines that must stop on a malformed delivery instead
+    of counting it in :func:`data_quality_report` (the reports themselves read such days as
+    NULL). The check reads only the ``date`` column and stops at the first bad value."""
+    bad = (raw.where(F.col("date").isNotNull() & parse_report_date(F.col("date")).isNull())
+           .select("date").limit(1).collect())
+    if bad:
+        raise UnparsableReportDay(f"unparsable report day {bad[0][0]!r}")
+    return raw

@@ -83,3 +83,13 @@ def test_empty_input(spark):
     assert engagement.funnel_conversion_rates(totals).count() == 0
     detail = activity.activity_detail(activity.user_activity_profile(empty, None, AS_OF))
     assert tuple(activity.activity_summary(detail).first()) == (0, None, None, 0)
+
+
+def test_required_report_days(spark):
+    from creditlens.operators.clean import UnparsableReportDay, require_report_days
+
+    good = raw_rows(spark)
+    assert require_report_days(good) is good
+    # A made-up delivery with an impossible day.
+    with pytest.raises(UnparsableReportDay, match="2024-02-30"):
+        require_report_days(raw_rows(spark, ["2024-02-30,u,IDE,1,1,1,Pro,false,0,1000,p"]))
