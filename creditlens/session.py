@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,18 +44,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs keep their working tables, streaming checkpoints and lineage cuts there, so that every
-    executor and a restarted driver see the same files. When the session names no checkpoint
-    folder, a folder inside the session's table warehouse (``spark.sql.warehouse.dir``, shared
-    storage on a cluster) is used instead; never a machine-local temporary folder.
+    executor and a restarted driver see the same files. A session on one machine that names no
+    folder gets a new temporary one; on a cluster that is an error, as executors would not see
+    each other's files.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or current
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at storage shared by the whole cluster")
-        root = f"{warehouse.rstrip('/')}/_creditlens_work"
-    spark.sparkContext.setCheckpointDir(root)
+        root = tempfile.mkdtemp(prefix="creditlens-work-")
+    if not current:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
