@@ -36,11 +36,11 @@ class TextEncoder:
     def encode(self, text: str) -> np.ndarray:
         """The ids as unsigned 32-bit integers, without special tokens added."""
         pieces = PIECE.findall(text)
-        new = list(set(pieces) - self.known.keys())
+        new = [p for p in set(pieces) if p not in self.known]
         found = dict(zip(new, (np.array(e.ids, "<u4").tobytes()
                                for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)))) if new else {}
         if len(self.known) + len(new) > self.size:
-            self.known = {p: self.known[p] for p in set(pieces) - found.keys()}
+            self.known = {p: self.known[p] for p in set(pieces) if p in self.known}
         self.known |= found
         ids = b"".join(map(self.known.__getitem__, pieces))
         for piece in new:
@@ -51,5 +51,9 @@ class TextEncoder:
 
 @lru_cache(maxsize=1)
 def encoder(path: str) -> TextEncoder:
-    """The encoder of a vocabulary file; a Python worker keeps it from task to task."""
+    """The encoder of a vocabulary file; a Python worker keeps it from task to task.
+
+    It uses one thread, as Spark already runs a task per core.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TextEncoder(path)
