@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlens.llm.text import read_table
@@ -119,7 +119,7 @@ def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
             n = len(words) - window + 1
             at = np.flatnonzero((hits[window - block + 1:][:n] > hits[:n]) & (owner[:n] == owner[window - 1:]))
             hashes = rolling(words, window, BASES[0])[at]
-            check = rolling(words, window, BASES[1])[at]
+            check = rolling(words, window, BASES[1])[at] >> np.uint64(33)
             _, one, which, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
             # What repeats here is settled; one row tells the other tasks of it.
             settled = times[which] > 1
@@ -129,19 +129,18 @@ def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
             starts = np.flatnonzero(np.diff(runs, prepend=-2) + np.diff(owner[runs], prepend=-1) * len(words) != 1)
             lengths = np.diff(np.append(starts, len(runs)))
             runs = runs[starts]
-            nothing = np.zeros(len(runs), np.uint64)
-            yield _rows(nothing, nothing, np.zeros(len(runs)), keys[owner[runs]], place[runs], lengths)
+            # These go by their document's key, with a check that no hash has.
+            yield _rows(keys[owner[runs]], np.full(len(runs), -1), np.zeros(len(runs)), keys[owner[runs]], place[runs], lengths)
 
     def _rows(hashes, check, times, keys, starts, lengths) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(hashes.view(np.int64)), pa.array((check >> np.uint64(33)).astype(np.int32)),
-             pa.array(times.astype(np.int32)), pa.array(keys), pa.array((starts << 32) + lengths)],
-            ["hash", "check", "times", "key", "span"])
-
-    found = rows.mapInArrow(candidates, columns)
-    repeated = found.where("times > 0").groupBy("hash", "check").agg(F.sum("times").alias("n")).where("n > 1")
-    asked = found.where("times = 1").join(repeated, ["hash", "check"], "left_semi")
-    return asked.select("key", "span").union(found.where("times = 0").select("key", "span")) \
+            [pa.array(hashes.view(np.int64)), pa.array(check.astype(np.int32)), pa.array(times.astype(np.int32)),
+             pa.array(keys), pa.array((starts << 32) + lengths)], ["hash", "check", "times", "key", "span"])
+
+    # However common a passage is, a task sends one row of it for each million words that it read.
+    total = F.sum("times").over(Window.partitionBy("hash", "check"))
+    return rows.mapInArrow(candidates, columns).withColumn("total", total) \
+        .where("times = 0 or times = 1 and total > 1") \
         .groupBy("key").agg(F.collect_list("span").alias("spans"))  # at most one per word of a document
 
 
