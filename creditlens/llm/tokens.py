@@ -29,7 +29,7 @@ class TextEncoder:
     looked up.
     """
 
-    def __init__(self, path: str, size: int = 500_000):
+    def __init__(self, path: str, size: int = 1_000_000):
         self.tokenizer, self.size = Tokenizer.from_file(path), size
         self.known: dict[str, bytes] = {}
 
