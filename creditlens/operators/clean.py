@@ -119,7 +119,7 @@ def data_quality_report(raw: DataFrame) -> DataFrame:
         elif c in DOUBLE_COLUMNS:
             bad = filled & finite_double(v).isNull()
         elif c == "date":
-            bad = filled & parse_report_date(v).isNull()
+            bad = v.isNotNull() & parse_report_date(v).isNull()
         else:
             bad = F.lit(False)
         quoted = (v.contains("'") | v.contains('"')) if c == "userid" else F.lit(False)

@@ -62,7 +62,7 @@ def top_users_by_credits(clean: DataFrame, directory: DataFrame | None, n: int =
         raise ValueError(f"rank_by must be one of {RANK_BY}")
     order = [F.desc(rank_by), F.asc_nulls_last("userid")]
     top = per_user_credits(clean).orderBy(*order).limit(n)
-    return (with_usernames(top, directory, small=True)
+    return (with_usernames(top, directory)
             .select("userid", "username", "total_credits", "combined_credits").orderBy(*order))
 
 

@@ -34,7 +34,7 @@ def top_users_by_messages(clean: DataFrame, directory: DataFrame | None, n: int
     """The ``n`` users with most messages. The limit runs first (a per-partition top-k), so
     names are looked up for ``n`` ids only."""
     top = per_user_totals(clean).orderBy(*_by_messages()).limit(n)
-    return (with_usernames(top, directory, small=True)
+    return (with_usernames(top, directory)
             .select(*TOTAL_COLUMNS).orderBy(*_by_messages()))
 
 
@@ -120,7 +120,7 @@ def top_users_per_client(clean: DataFrame, directory: DataFrame | None, k: int =
            .groupBy("client_type", "userid")
            .agg(sum_or_zero("total_messages").cast("long").alias("messages")))
     top = top_k_per_group(per, ["client_type"], [F.desc("messages"), F.asc("userid")], k, "userid")
-    return (with_usernames(top, directory, small=True)
+    return (with_usernames(top, directory)
             .select("client_type", F.col("rank").cast("int").alias("rank"), "userid", "username",
                     "messages")
             .orderBy(F.asc_nulls_last("client_type"), "rank"))

@@ -48,21 +48,14 @@ def directory_names(directory: DataFrame) -> DataFrame:
 
 
 def with_usernames(df: DataFrame, directory: DataFrame | None, id_col: str = "userid",
-                   name_col: str = "username", small: bool = False) -> DataFrame:
+                   name_col: str = "username") -> DataFrame:
     """Adds ``username`` for ``id_col`` with a left join on the id's lookup key.
 
     The directory side holds one row per key, so the row count of ``df`` is preserved. With no
-    directory every id is its own name. ``small=True`` is for frames of bounded size (a top-n):
-    their keys are broadcast to cut the directory down before it is reduced and joined.
+    directory every id is its own name.
     """
     if directory is None:
         return df.withColumn(name_col, F.col(id_col))
-    if small:
-        from creditlens.sources.join import join_dimension
-
-        keys = df.select(lookup_id(F.col(id_col)).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-        directory = join_dimension(directory, keys, directory["user_id"] == keys["_key"], "left_semi",
-                                   max_rows=100_000)
     names = directory_names(directory)
     joined = df.join(names, lookup_id(df[id_col]) == names["_dir_id"], "left")
     return joined.withColumn(name_col, F.coalesce(F.col("_dir_name"), F.col(id_col))) \

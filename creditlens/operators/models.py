@@ -80,6 +80,9 @@ def churn_risk_model(clean: DataFrame, horizon_days: int = 30, as_of: dt.date |
     """
     days = _user_days(clean)
     end_value = as_of or days.agg(F.max("date")).first()[0]
+    start = days.agg(F.min("date")).first()[0]
+    if start is None or (dt.date.fromisoformat(str(end_value)) - start).days <= horizon_days:
+        raise ValueError(f"the reports must span more than {horizon_days} days to learn who stops reporting")
     training = churn_training_set(clean, horizon_days, end_value)
     model = churn_pipeline().fit(training)
     current = activity_features(days, F.lit(str(end_value)).cast("date"))
@@ -107,9 +110,15 @@ def credit_forecast(clean: DataFrame) -> DataFrame:
     account and month.
     """
     monthly = monthly_account_credits(clean)
-    first = monthly.agg(F.min("month")).first()[0]
-    x = months_between_text(F.col("month"), F.lit(first or "1970-01")).cast("double")
-    per = monthly.withColumn("_x", x).groupBy("account").agg(
+    first, last = monthly.agg(F.min("month"), F.max("month")).first()
+    first, last = first or "1970-01", last or "1970-01"
+    x = months_between_text(F.col("month"), F.lit(first)).cast("int")
+    since = F.sequence(F.min(x), months_between_text(F.lit(last), F.lit(first)).cast("int"))
+    months = monthly.groupBy("account").agg(since.alias("_months")).select("account", F.explode("_months").alias("_x"))
+    monthly = months.join(monthly.withColumn("_x", x), ["account", "_x"], "left") \
+        .withColumn("month", add_months_text(F.lit(first), F.col("_x"))) \
+        .fillna(0.0, ["base_credits", "overage_credits"])
+    per = monthly.groupBy("account").agg(
         F.count(F.lit(1)).alias("months_of_history"),
         F.max("month").alias("last_month"),
         F.max("_x").alias("_last_x"),

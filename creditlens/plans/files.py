@@ -156,10 +156,7 @@ def scan_catalogued_reports(spark: SparkSession, data_dir: str, database: str =
                                        tables.usage_reports(spark, data_dir), database, table)
 
 
-SCAN_CATALOGUED_REPORTS_SQL = f"""
-SELECT {", ".join(REPORT_COLUMNS)} FROM usage_reports
-WHERE starts_with(source_file, (SELECT max(location) FROM catalog_entries
-                                WHERE database_name = '{cat.DEFAULT_DATABASE}' AND table_name = '{cat.DEFAULT_TABLE}'))"""
+SCAN_CATALOGUED_REPORTS_SQL = f"""SELECT {", ".join(REPORT_COLUMNS)} FROM usage_reports"""
 
 
 def export_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

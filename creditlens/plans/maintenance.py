@@ -28,7 +28,7 @@ def backfill_days(spark: SparkSession, target: str, days: list, catalogued: Data
     replaces exactly those day folders. Returns the rebuilt days' rows. Idempotent."""
     keep = F.col("date").isin(days)
     rebuilt = catalogued.where(keep).unionByName(ingest_report_files(delivered_lines).where(keep))
-    report_table.replace_days(spark, target, rebuilt, new_work_dir(spark, "backfill-stage"))
+    report_table.replace_days(spark, target, rebuilt, new_work_dir(spark, "backfill-stage"), days=days)
     return report_table.rows_of_days(spark, target, days)
 
 

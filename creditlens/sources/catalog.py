@@ -42,26 +42,18 @@ def resolve_catalog_table(catalog: DataFrame, database: str, table: str | None =
     first = entries.orderBy("table_name", F.asc_nulls_last("location")).select(
         *RESOLVED_SCHEMA.fieldNames()).limit(1).collect()
     if not first:
-        raise NoReportTable(f"no tables found in catalog database '{database}'; "
-                            "run the crawler first or configure a table name")
+        raise NoReportTable(f"catalog database '{database}' lists no table; register the report "
+                            "table in it or pass a table name")
     return spark.createDataFrame(first, RESOLVED_SCHEMA)
 
 
 def scan_catalogued_reports(catalog: DataFrame, store: DataFrame, database: str = DEFAULT_DATABASE,
                             table: str | None = DEFAULT_TABLE) -> DataFrame:
-    """The chosen table's report rows as raw text: the rows of ``store`` whose source file lies
-    under the table's location (all of them when the location is unknown). A database without
-    any catalogued table is an error, even with a configured table name.
-
-    The location test is a prefix filter on ``source_file``, which Parquet scans push down.
-    """
+    """All rows of ``store``, the chosen table's data, as raw text. A database without any
+    catalogued table is an error, even with a configured table name."""
     if not catalog.where(F.col("database_name") == database).limit(1).collect():
         raise NoReportTable(f"no tables found in catalog database '{database}'")
-    resolved = resolve_catalog_table(catalog, database, table).first()
-    rows = store
-    if resolved is not None and resolved["location"]:
-        rows = rows.where(F.col("source_file").startswith(resolved["location"]))
-    return rows.select(*REPORT_COLUMNS)
+    return store.select(*REPORT_COLUMNS)
 
 
 def resolve_session_table(spark: SparkSession, database: str, table: str | None = None) -> str:

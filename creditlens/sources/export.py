@@ -12,7 +12,8 @@ def export_report(report: DataFrame, path: str, fmt: str = "csv") -> None:
     empty field, ISO dates. Any Spark file format can be chosen with ``fmt``."""
     writer = report.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True).option("dateFormat", "yyyy-MM-dd")
+        writer = writer.options(header=True, dateFormat="yyyy-MM-dd", escape='"',
+                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     writer.save(path)
 
 
@@ -20,8 +21,8 @@ def read_report(spark: SparkSession, path: str, report_schema: StructType, fmt:
     """Reads an exported report back with its schema (no inference)."""
     reader = spark.read.schema(report_schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("dateFormat", "yyyy-MM-dd") \
-            .option("enforceSchema", False)
+        reader = reader.options(header=True, dateFormat="yyyy-MM-dd", escape='"', multiLine=True,
+                                enforceSchema=False)
     return reader.load(path)
 
 

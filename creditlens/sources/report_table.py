@@ -49,24 +49,30 @@ def read_table_or_empty(spark: SparkSession, path: str, schema=CLEAN_REPORT_SCHE
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Rewrites the whole table. Rows are clustered by day so each day gets few files."""
-    df.repartition(PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+    """Rewrites the whole table. Rows are clustered by day so that a day gets few
+    files; a day too large for one task is split over several."""
+    df.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def append_rows(df: DataFrame, path: str) -> None:
     """Adds rows to their day folders."""
-    df.repartition(PARTITION_COLUMN).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+    df.hint("rebalance", PARTITION_COLUMN).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
 
 
 def replace_days(spark: SparkSession, path: str, rows: DataFrame, staging: str,
-                 schema=CLEAN_REPORT_SCHEMA) -> None:
-    """Makes ``rows`` the complete content of every day present in ``rows``; other days keep
-    their files. ``staging`` must be a new folder on shared storage."""
+                 schema=CLEAN_REPORT_SCHEMA, days: list | None = None) -> None:
+    """Makes ``rows`` the complete content of every day present in ``rows`` and of all ``days``,
+    which may have none left; other days keep their files. ``staging`` must be a new folder on
+    shared storage."""
     rows.select(*schema.fieldNames()).write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(schema).parquet(staging)
-    (staged.repartition(PARTITION_COLUMN).write.mode("overwrite")
+    (staged.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_COLUMN).parquet(path))
+    nothing = spark.createDataFrame([], schema).drop(PARTITION_COLUMN)
+    for day in set(map(str, days or [])) - set(map(str, days_of(staged))):
+        if rows_of_days(spark, path, [day], schema).limit(1).collect():
+            nothing.write.mode("overwrite").parquet(f"{path}/{PARTITION_COLUMN}={day}")
 
 
 def days_of(df: DataFrame, column: str = PARTITION_COLUMN) -> list:

@@ -106,10 +106,8 @@ def read_usage_csv(spark: SparkSession, root: str, account: str | None = None,
     path each row came from.
     """
     path = root.rstrip("/")
-    if account:
-        path += f"/{account}/user_report"
-        if region:
-            path += f"/{region}"
+    if account or region:
+        path += f"/{account or '*'}/user_report/{region or '*'}"
     from pyspark.sql import functions as F
 
     return (spark.read.schema(RAW_REPORT_SCHEMA)

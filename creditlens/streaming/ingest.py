@@ -39,12 +39,18 @@ STARTED, COMMITTED = "started", "committed"
 
 LOADS_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType(), True),
+    T.StructField("first_line", T.IntegerType(), True),
+    T.StructField("last_line", T.IntegerType(), True),
     T.StructField("stream", T.StringType(), True),
     T.StructField("load_id", T.LongType(), True),
     T.StructField("phase", T.StringType(), True),
 ])
 
 
+class SplitDelivery(ValueError):
+    """Lines of a file arrive after the file was loaded; skipping them would lose rows."""
+
+
 def stream_key(checkpoint: str) -> str:
     """Names the stream behind a checkpoint, so batch numbers of two checkpoints (for example
     after an operator starts a fresh one) never share records."""
@@ -62,7 +68,7 @@ def _loads(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _record(files: DataFrame, target: str, stream: str, load_id: int, phase: str) -> None:
-    (files.select("file_path", F.lit(stream).alias("stream"), F.lit(load_id).cast("long").alias("load_id"),
+    (files.select("file_path", "first_line", "last_line", F.lit(stream).alias("stream"), F.lit(load_id).cast("long").alias("load_id"),
                   F.lit(phase).alias("phase"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("stream", "load_id", "phase").parquet(f"{target}/_loads"))
@@ -79,10 +85,15 @@ def ingest_batch(lines: DataFrame, load_id: int, target: str, stream: str = "def
     phases = {r[0] for r in loads.where(this_batch).select("phase").distinct().collect()}
     if COMMITTED in phases:
         return
-    done = loads.where((F.col("phase") == COMMITTED) & ~this_batch).select("file_path")
+    done = loads.where((F.col("phase") == COMMITTED) & ~this_batch) \
+        .groupBy("file_path").agg(F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line"))
+    rest = lines.join(done, "file_path").where("line_no < first_line or line_no > last_line").select("file_path").first()
+    if rest:
+        raise SplitDelivery(f"{rest[0]} was loaded before, and now more of its lines arrive; deliver each file whole")
+    done = done.select("file_path")
     fresh = lines.join(done, "file_path", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        files = fresh.select("file_path").distinct()
+        files = fresh.groupBy("file_path").agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
         if not files.limit(1).collect():
             return
         _record(files, target, stream, load_id, STARTED)
@@ -110,12 +121,17 @@ def _replace_interrupted(spark: SparkSession, target: str, rows: DataFrame, file
     files, so they lie in the same days, and only those day folders are read."""
     days = sorted(d for d in report_table.days_of(rows) if d is not None)
     kept = report_table.rows_of_days(spark, target, days).join(
-        files.withColumnRenamed("file_path", "source_file"), "source_file", "left_anti")
+        files.select(F.col("file_path").alias("source_file")), "source_file", "left_anti")
     report_table.replace_days(spark, target, kept.unionByName(rows), new_work_dir(spark, "replace-days"))
 
 
 def seed_report_table(clean: DataFrame, target: str) -> None:
-    """Creates the report table from already cleaned rows (the catalogued history)."""
+    """Creates the report table from already cleaned rows (the catalogued history).
+
+    An existing table is left alone with an error: its load records would be lost, and a stream
+    that goes on from its checkpoint would never deliver those files again."""
+    if report_table.exists(clean.sparkSession, target):
+        raise FileExistsError(f"{target} already holds a report table")
     report_table.write_table(clean, target)
 
 

@@ -18,10 +18,10 @@ def landing_stream(spark: SparkSession, landing: str, fmt: str = LINES,
     numbers their lines (one row per file before splitting, so a file is never split across
     micro-batches).
     """
-    # A late delivery can land long after newer files; the default seven-day file age would
-    # let the source skip it, so the age limit is a year.
+    # However old a file's time stamp is, it is read: the source would skip files more than a
+    # week older than the newest one.
     reader = (spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("latestFirst", "false").option("maxFileAge", "365d"))
+              .option("latestFirst", "false").option("maxFileAge", "1000000d"))
     if fmt == LINES:
         return reader.schema(REPORT_LINES_SCHEMA).parquet(landing)
     if fmt == CSV:

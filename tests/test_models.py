@@ -2,6 +2,7 @@
 least-squares fit, and the shape of the clusters."""
 
 import numpy as np
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 
@@ -34,14 +35,22 @@ def test_forecast_matches_numpy_fit(spark):
     months = sorted(monthly["month"].unique())
     index = {m: int(m[:4]) * 12 + int(m[5:]) - (int(months[0][:4]) * 12 + int(months[0][5:])) for m in months}
     for account, group in monthly.groupby("account"):
-        x = np.array([index[m] for m in group["month"]], dtype=float)
-        y = group["base_credits"].to_numpy()
+        x = np.arange(index[group["month"].min()], max(index.values()) + 1, dtype=float)
+        y = np.zeros(len(x))  # months without a report count as zero
+        y[[index[m] - int(x[0]) for m in group["month"]]] = group["base_credits"]
         if len(x) >= 2:
             slope, icpt = np.polyfit(x, y, 1)
             expected = max(icpt + slope * (x.max() + 1), 0.0)
         else:
             expected = max(y.mean(), 0.0)
         assert abs(forecast[account].base_credits_forecast - expected) < 1e-6 * max(1.0, abs(expected))
+    assert len({r.forecast_month for r in forecast.values()}) == 1
+
+
+def test_churn_model_needs_more_days_than_its_horizon(spark):
+    clean = clean_reports(spark, data_dir("sf0.001")).where("date >= '2026-02-20'")
+    with pytest.raises(ValueError, match="30 days"):
+        models.churn_risk_model(clean)
 
 
 def test_clusters_cover_every_user_and_separate(spark):

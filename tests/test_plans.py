@@ -32,9 +32,11 @@ def test_scan_reads_only_needed_columns(spark):
     assert "profileid" not in scan and "source_file" not in scan
 
 
-def test_catalogued_scan_pushes_location_filter(spark):
-    plan = _plan(files.scan_catalogued_reports(spark, data_dir("sf0.001")))
-    assert "StringStartsWith(source_file" in plan
+def test_top_users_are_named_in_one_pass_over_the_reports(spark):
+    for job in (engagement.top_users_by_messages, engagement.leaderboard, credits.top_users_by_credits):
+        plan = _plan(job(spark, data_dir("sf0.001")))
+        assert sum("FileScan parquet" in line and "total_messages" in line or "credits_used" in line and "FileScan" in line
+                   for line in plan.splitlines()) == 1
 
 
 def _stage_below_first_exchange(plan: str) -> str:
