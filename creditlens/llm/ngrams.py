@@ -24,7 +24,7 @@ def character_ngrams(word: bytes, sizes: tuple[int, ...], buckets: int) -> list[
 class PerWord(dict):
     """A function of words that remembers its values, up to a number of words."""
 
-    def __init__(self, function: Callable[[bytes], object], size: int = 500_000):
+    def __init__(self, function: Callable[[bytes], object], size: int = 1_500_000):
         super().__init__()
         self.function, self.size = function, size
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from zlib import crc32
 
 import numpy as np
@@ -66,14 +67,19 @@ class QualityModel:
     slope: float = 1.0
     offset: float = 0.0
 
+    @cached_property
+    def words(self) -> PerWord:
+        """Values of the words met so far; a Python worker keeps them from task to task."""
+        return PerWord(self.of_word)
+
     def of_word(self, word: bytes) -> float:
         return float(self.word_weights[character_ngrams(word, SIZES, len(self.word_weights))].mean())
 
-    def raw(self, words: list[bytes], word_value, word_hash) -> float:
-        """Mean weight of a text's n-grams; the two functions are per-word caches."""
-        hashes = np.fromiter(map(word_hash, words), np.int64, len(words))
+    def raw(self, words: list[bytes]) -> float:
+        """Mean weight of a text's n-grams."""
+        hashes = np.fromiter(map(crc32, words), np.int64, len(words))
         pairs = self.pair_weights[_pair_buckets(hashes, len(self.pair_weights))].sum()
-        return (sum(map(word_value, words)) + float(pairs)) / (len(words) + PADDING)
+        return (sum(map(self.words.__getitem__, words)) + float(pairs)) / (len(words) + PADDING)
 
 
 def _features(words: list[bytes], grams_of: PerWord, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +158,6 @@ def judge(docs: DataFrame, model: QualityModel, threshold: float = 0.5, id_col:
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        word_value, word_hash = PerWord(model.of_word).__getitem__, PerWord(crc32).__getitem__
         for batch in batches:
             found, log_odds = np.zeros((batch.num_rows, 5), np.int64), np.zeros(batch.num_rows)
             for i, value in enumerate(batch.column(1).cast(pa.binary())):
@@ -160,7 +165,7 @@ def judge(docs: DataFrame, model: QualityModel, threshold: float = 0.5, id_col:
                 words = text.split()
                 found[i] = base_counts(text, words)
                 if words:
-                    log_odds[i] = model.raw(words, word_value, word_hash)
+                    log_odds[i] = model.raw(words)
             log_odds = log_odds * model.slope + model.offset
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *map(pa.array, found.T.copy()), pa.array(np.exp(-np.logaddexp(0, -log_odds)))],

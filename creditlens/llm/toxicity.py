@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,11 @@ class SubwordModel:
     logits: np.ndarray
     bias: float
 
+    @cached_property
+    def words(self) -> PerWord:
+        """Logits of the words met so far; a Python worker keeps them from task to task."""
+        return PerWord(self.of_word)
+
     def of_word(self, word: bytes) -> float:
         return float(self.logits[character_ngrams(word, SIZES, len(self.logits))].mean())
 
@@ -91,7 +97,7 @@ def score_toxicity(docs: DataFrame, model: SubwordModel, id_col: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(model)  # fixed size: one number per bucket
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_logit = PerWord(shared.value.of_word).__getitem__
+        word_logit = shared.value.words.__getitem__
         for batch in batches:
             logits = np.full(batch.num_rows, -np.inf)
             for i, text in enumerate(batch.column(1).cast(pa.binary())):
