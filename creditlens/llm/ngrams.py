@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from math import fsum
 from zlib import crc32
 
 import numpy as np
@@ -12,31 +14,59 @@ from pyspark.sql import functions as F
 LONGEST_CACHED = 64
 
 
-def character_ngrams(word: bytes, sizes: tuple[int, ...], buckets: int) -> list[int]:
-    """Buckets of the word itself and of its character n-grams, with marks at both ends."""
+def word_grams(word: bytes, sizes: tuple[int, ...]) -> set[str]:
+    """The word itself and its character n-grams, with marks at both ends."""
     marked = "<" + word.decode("utf-8", "replace") + ">"
     grams = {marked}
     for n in sizes:
-        grams.update(marked[i:i + n] for i in range(len(marked) - n + 1))
-    return [crc32(g.encode("utf-8", "replace")) % buckets for g in grams]
+        grams.update([marked[i:i + n] for i in range(len(marked) - n + 1)])
+    return grams
+
+
+def bucket_of(gram: str, buckets: int) -> int:
+    return crc32(gram.encode("utf-8", "replace")) % buckets
+
+
+def character_ngrams(word: bytes, sizes: tuple[int, ...], buckets: int) -> list[int]:
+    """Buckets of the word itself and of its character n-grams."""
+    return [bucket_of(g, buckets) for g in word_grams(word, sizes)]
 
 
 class PerWord(dict):
-    """A function of words that remembers its values, up to a number of words."""
+    """A function of words that remembers its values, up to a number of words, for words of up to
+    ``longest`` characters."""
 
-    def __init__(self, function: Callable[[bytes], object], size: int = 1_500_000):
+    def __init__(self, function: Callable, size: int = 1_500_000, longest: int = LONGEST_CACHED):
         super().__init__()
-        self.function, self.size = function, size
+        self.function, self.size, self.longest = function, size, longest
 
-    def __missing__(self, word: bytes):
+    def __missing__(self, word):
         value = self.function(word)
-        if len(word) <= LONGEST_CACHED:
+        if len(word) <= self.longest:
             if len(self) >= self.size:
                 self.clear()
             self[word] = value
         return value
 
 
+def _gram_weight(weights: np.ndarray, gram: str) -> float:
+    return float(weights[bucket_of(gram, len(weights))])
+
+
+def _word_weight(gram_weights: PerWord, sizes: tuple[int, ...], word: bytes) -> float:
+    grams = word_grams(word, sizes)
+    return fsum(map(gram_weights.__getitem__, grams)) / len(grams)  # exact, whatever the set's order
+
+
+def mean_weights(weights: np.ndarray, sizes: tuple[int, ...]) -> PerWord:
+    """The mean weight of a word's n-grams, as a function of words.
+
+    N-grams recur far more often than words do, so their weights are remembered as well.
+    """
+    gram_weights = PerWord(partial(_gram_weight, weights), 1_000_000, max(sizes))
+    return PerWord(partial(_word_weight, gram_weights, sizes))
+
+
 def class_contrast(bags: list[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
     """For each bucket, how many standard errors lie between its document shares in the classes.
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm.ngrams import PerWord, character_ngrams, class_contrast, labelled_sample
+from creditlens.llm.ngrams import PerWord, character_ngrams, class_contrast, labelled_sample, mean_weights
 from creditlens.llm.text import read_table
 
 SIZES = (2, 3, 4)
@@ -70,10 +70,7 @@ class QualityModel:
     @cached_property
     def words(self) -> PerWord:
         """Values of the words met so far; a Python worker keeps them from task to task."""
-        return PerWord(self.of_word)
-
-    def of_word(self, word: bytes) -> float:
-        return float(self.word_weights[character_ngrams(word, SIZES, len(self.word_weights))].mean())
+        return mean_weights(self.word_weights, SIZES)
 
     def raw(self, words: list[bytes]) -> float:
         """Mean weight of a text's n-grams."""

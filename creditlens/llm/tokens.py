@@ -36,7 +36,7 @@ class TextEncoder:
     def encode(self, text: str) -> np.ndarray:
         """The ids as unsigned 32-bit integers, without special tokens added."""
         pieces = PIECE.findall(text)
-        new = [p for p in set(pieces) if p not in self.known]
+        new = list(set(pieces).difference(self.known))
         found = dict(zip(new, (np.array(e.ids, "<u4").tobytes()
                                for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)))) if new else {}
         if len(self.known) + len(new) > self.size:

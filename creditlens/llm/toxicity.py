@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm.ngrams import PerWord, character_ngrams, class_contrast, labelled_sample
+from creditlens.llm.ngrams import PerWord, character_ngrams, class_contrast, labelled_sample, mean_weights
 from creditlens.llm.text import free_name, read_table
 
 SIZES = (3, 4, 5)
@@ -38,10 +38,7 @@ class SubwordModel:
     @cached_property
     def words(self) -> PerWord:
         """Logits of the words met so far; a Python worker keeps them from task to task."""
-        return PerWord(self.of_word)
-
-    def of_word(self, word: bytes) -> float:
-        return float(self.logits[character_ngrams(word, SIZES, len(self.logits))].mean())
+        return mean_weights(self.logits, SIZES)
 
 
 def _bag(words: list[bytes], buckets_of: PerWord) -> tuple[np.ndarray, np.ndarray]:

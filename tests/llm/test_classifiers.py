@@ -30,7 +30,7 @@ def test_unseen_spellings_score_like_the_word():
     """Insults and their misspellings are made up for the test."""
     texts = [f"{sentence(i, 40)} {'zorgblatter ' * 2 if i % 2 else ''}".encode() for i in range(200)]
     model = toxicity.train(texts, np.arange(200) % 2)
-    known, unseen, other = map(model.of_word, (b"zorgblatter", b"zorgblater", b"unrelated"))
+    known, unseen, other = map(model.words.__getitem__, (b"zorgblatter", b"zorgblater", b"unrelated"))
     assert unseen > 0.3 * known > 0 and other < 0.1 * known
 
 
