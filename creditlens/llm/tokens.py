@@ -32,13 +32,26 @@ class TextEncoder:
     def __init__(self, path: str, size: int = 1_000_000):
         self.tokenizer, self.size = Tokenizer.from_file(path), size
         self.known: dict[str, bytes] = {}
+        # A special token that stands between words without changing how they are encoded.
+        self.mark = next(((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items()
+                          if t.special and not (t.normalized or t.lstrip or t.rstrip or t.single_word)), None)
+
+    def _encode_each(self, pieces: list[str]) -> list[bytes]:
+        """The ids of every piece; one text of all pieces encodes faster than many short texts."""
+        run = lambda texts: [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if self.mark:
+            ids = run([self.mark[1].join(pieces)])[0]
+            marks = np.flatnonzero(ids == self.mark[0])
+            if len(marks) == len(pieces) - 1:  # else a piece contains the special token itself
+                data, ends = ids.tobytes(), [*(marks * 4).tolist(), len(ids) * 4]
+                return [data[start:end] for start, end in zip([0, *(e + 4 for e in ends)], ends)]
+        return [ids.tobytes() for ids in run(pieces)]
 
     def encode(self, text: str) -> np.ndarray:
         """The ids as unsigned 32-bit integers, without special tokens added."""
         pieces = PIECE.findall(text)
         new = list(set(pieces).difference(self.known))
-        found = dict(zip(new, (np.array(e.ids, "<u4").tobytes()
-                               for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)))) if new else {}
+        found = dict(zip(new, self._encode_each(new))) if new else {}
         if len(self.known) + len(new) > self.size:
             self.known = {p: self.known[p] for p in set(pieces) if p in self.known}
         self.known |= found

@@ -12,7 +12,7 @@ from creditlens.llm.packing import pack_documents, pack_histogram
 from creditlens.llm.token_files import (
     BLOCK_IDS, frame_starts, pack_ids, read_token_files, tokenized_documents, unpack_ids, write_token_files,
 )
-from creditlens.llm.tokens import tokenizer_file
+from creditlens.llm.tokens import TextEncoder, tokenizer_file
 from llm.rows import documents
 
 
@@ -80,3 +80,11 @@ def test_packed_pieces_cover_documents_and_fill_sequences(spark, name):
 
 def test_packing_an_empty_table(spark):
     assert pack_documents(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoding_by_words_equals_encoding_whole_texts(name):
+    encoder = TextEncoder(tokenizer_file(name), size=8)
+    # Made up for the test; some texts spell out the tokenizers' own special tokens.
+    for text in ["", "one two  two\n\none", "a<|endoftext|>b <|startoftext|> c", "<|endoftext|>", "　x ́ ", "é" * 3000, "one"]:
+        assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
