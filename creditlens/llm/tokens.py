@@ -13,7 +13,8 @@ from creditlens.llm.ngrams import LONGEST_CACHED
 
 # All characters with the Unicode property White_Space.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# A word with the white space before it. Letters and digits end where one of .,;:!? follows.
+PIECE = re.compile(rf"[{SPACE}]*[^\W_]++(?=[{SPACE}.,;:!?]|\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
 def tokenizer_file(name: str) -> str:
@@ -22,11 +23,12 @@ def tokenizer_file(name: str) -> str:
 
 
 class TextEncoder:
-    """Token ids of texts by a tokenizer that never joins what precedes white space with it.
+    """Token ids of texts by a BPE tokenizer that first splits them before white space and between
+    a word and punctuation, as byte-level and word-end ones do.
 
-    Byte-level and word-end BPE tokenizers split there first, so a text's ids are those of its
-    words, each with the white space before it, one after the other. Words recur, so most are
-    looked up.
+    A text's ids are then those of its words, each with the white space before it, one after the
+    other. Words recur, so most are looked up. Words of ASCII letters, which such tokenizers never
+    split before merging, go straight to the tokenizer's merge rules.
     """
 
     def __init__(self, path: str, size: int = 1_000_000):
@@ -35,6 +37,10 @@ class TextEncoder:
         # A special token that stands between words without changing how they are encoded.
         self.mark = next(((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items()
                           if t.special and not (t.normalized or t.lstrip or t.rstrip or t.single_word)), None)
+        # How the merge rules see a space and a capital before a letter.
+        normal = self.tokenizer.normalizer.normalize_str(" Ab") if self.tokenizer.normalizer else " Ab"
+        (seen, _), = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+        self.space, self.lower = seen[:-2], seen.endswith("ab")
 
     def _encode_each(self, pieces: list[str]) -> list[bytes]:
         """The ids of every piece; one text of all pieces encodes faster than many short texts."""
@@ -47,11 +53,24 @@ class TextEncoder:
                 return [data[start:end] for start, end in zip([0, *(e + 4 for e in ends)], ends)]
         return [ids.tobytes() for ids in run(pieces)]
 
+    def _encode_new(self, pieces: set[str]) -> dict[str, bytes]:
+        merge, found, others = self.tokenizer.model.tokenize, {}, []
+        for piece in pieces:
+            word = piece.removeprefix(" ")
+            if word.isascii() and word.isalpha():
+                seen = (self.space if len(word) < len(piece) else "") + (word.lower() if self.lower else word)
+                found[piece] = np.array([t.id for t in merge(seen)], "<u4").tobytes()
+            else:
+                others.append(piece)
+        if others:
+            found.update(zip(others, self._encode_each(others)))
+        return found
+
     def encode(self, text: str) -> np.ndarray:
         """The ids as unsigned 32-bit integers, without special tokens added."""
         pieces = PIECE.findall(text)
-        new = list(set(pieces).difference(self.known))
-        found = dict(zip(new, self._encode_each(new))) if new else {}
+        new = set(pieces).difference(self.known)
+        found = self._encode_new(new)
         if len(self.known) + len(new) > self.size:
             self.known = {p: self.known[p] for p in set(pieces) if p in self.known}
         self.known |= found
