@@ -9,12 +9,13 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-from creditlens.llm.ngrams import LONGEST_CACHED
+from creditlens.llm.ngrams import PerWord
 
 # All characters with the Unicode property White_Space.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# A word with the white space before it. Letters and digits end where one of .,;:!? follows.
-PIECE = re.compile(rf"[{SPACE}]*[^\W_]++(?=[{SPACE}.,;:!?]|\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# A word with the white space before it. Letters and digits end where an ASCII symbol other
+# than an apostrophe follows.
+PIECE = re.compile(rf"[{SPACE}]*[^\W_]++(?=[{SPACE}!-&(-/:-@\[-`{{-~]|\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
 def tokenizer_file(name: str) -> str:
@@ -32,53 +33,30 @@ class TextEncoder:
     """
 
     def __init__(self, path: str, size: int = 1_000_000):
-        self.tokenizer, self.size = Tokenizer.from_file(path), size
-        self.known: dict[str, bytes] = {}
-        # A special token that stands between words without changing how they are encoded.
-        self.mark = next(((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items()
-                          if t.special and not (t.normalized or t.lstrip or t.rstrip or t.single_word)), None)
+        self.tokenizer = Tokenizer.from_file(path)
+        self.merge, self.known = self.tokenizer.model.tokenize, PerWord(self._encode_piece, size)
         # How the merge rules see a space and a capital before a letter.
         normal = self.tokenizer.normalizer.normalize_str(" Ab") if self.tokenizer.normalizer else " Ab"
         (seen, _), = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
         self.space, self.lower = seen[:-2], seen.endswith("ab")
 
-    def _encode_each(self, pieces: list[str]) -> list[bytes]:
-        """The ids of every piece; one text of all pieces encodes faster than many short texts."""
-        run = lambda texts: [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        if self.mark:
-            ids = run([self.mark[1].join(pieces)])[0]
-            marks = np.flatnonzero(ids == self.mark[0])
-            if len(marks) == len(pieces) - 1:  # else a piece contains the special token itself
-                data, ends = ids.tobytes(), [*(marks * 4).tolist(), len(ids) * 4]
-                return [data[start:end] for start, end in zip([0, *(e + 4 for e in ends)], ends)]
-        return [ids.tobytes() for ids in run(pieces)]
-
-    def _encode_new(self, pieces: set[str]) -> dict[str, bytes]:
-        merge, found, others = self.tokenizer.model.tokenize, {}, []
-        for piece in pieces:
-            word = piece.removeprefix(" ")
-            if word.isascii() and word.isalpha():
-                seen = (self.space if len(word) < len(piece) else "") + (word.lower() if self.lower else word)
-                found[piece] = np.array([t.id for t in merge(seen)], "<u4").tobytes()
-            else:
-                others.append(piece)
-        if others:
-            found.update(zip(others, self._encode_each(others)))
-        return found
+    def _encode_piece(self, piece: str) -> bytes:
+        word = piece.removeprefix(" ")
+        if word.isascii() and word.isalpha():
+            seen = (self.space if len(word) < len(piece) else "") + (word.lower() if self.lower else word)
+            return np.array([t.id for t in self.merge(seen)], "<u4").tobytes()
+        parts = PIECE.findall(piece)
+        if len(parts) != 1:
+            return b"".join(map(self.known.__getitem__, parts))
+        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids as unsigned 32-bit integers, without special tokens added."""
-        pieces = PIECE.findall(text)
-        new = set(pieces).difference(self.known)
-        found = self._encode_new(new)
-        if len(self.known) + len(new) > self.size:
-            self.known = {p: self.known[p] for p in set(pieces) if p in self.known}
-        self.known |= found
-        ids = b"".join(map(self.known.__getitem__, pieces))
-        for piece in new:
-            if len(piece) > LONGEST_CACHED:
-                del self.known[piece]
-        return np.frombuffer(ids, "<u4")
+        if "  " in text or "\0" in text:
+            pieces = PIECE.findall(text)
+        else:  # single spaces can be found faster
+            pieces = text.replace(" ", "\0 ").split("\0")
+        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4")
 
 
 @lru_cache(maxsize=1)
