@@ -141,3 +141,38 @@ def late_arrival_report(clean: DataFrame) -> DataFrame:
                  F.count_if(F.col("lag_days") > 1).alias("late_rows"),
                  F.max("lag_days").cast("int").alias("max_lag_days"),
                  F.count_distinct("source_file").alias("files")))
+
+
+def usage_cube(clean: DataFrame) -> DataFrame:
+    """Usage for every combination of month, account, tier and client, with all subtotals.
+
+    ``grouped_by`` names the dimensions that a row is broken down by; the others are NULL. The
+    grand total is there even without any report.
+    """
+    dimensions = ["month", "account", "subscription_tier", "client_type"]
+    cube = (clean.withColumn("account", F.get(F.split("source_file", "/"), 1))
+            .cube(*dimensions)
+            .agg(F.array_compact(F.array(*[F.when(F.grouping(d) == 0, d) for d in dimensions])).alias("grouped_by"),
+                 F.count_distinct("userid").alias("users"), F.sum("total_messages").alias("messages"),
+                 F.sum("credits_used").alias("credits"), F.sum("overage_credits_used").alias("overage_credits")))
+    total = clean.sparkSession.range(1).select(F.array().cast("array<string>").alias("grouped_by"))
+    return cube.join(total, "grouped_by", "full").select(
+        "grouped_by", *dimensions, F.coalesce("users", F.lit(0)).cast("long").alias("users"),
+        F.coalesce("messages", F.lit(0)).cast("long").alias("messages"),
+        F.coalesce("credits", F.lit(0.0)).alias("credits"), F.coalesce("overage_credits", F.lit(0.0)).alias("overage_credits"))
+
+
+def usage_summary(clean: DataFrame) -> DataFrame:
+    """Users, messages and credits in all (``overall_metrics``, which is there even without any
+    report), per client, per tier and per day, as rows of (report, item)."""
+    per_user = (clean.groupBy("date", "client_type", "subscription_tier", "userid")
+                .agg(F.sum("total_messages").alias("messages"), F.sum("credits_used").alias("credits")))
+    items = {"overall_metrics": F.lit(None), "usage_by_client": F.col("client_type"),
+             "usage_by_tier": F.col("subscription_tier"), "daily_activity": F.col("date")}
+    lines = F.inline(F.array(*[F.struct(F.lit(r).alias("report"), i.cast("string").alias("item")) for r, i in items.items()]))
+    found = (per_user.select("userid", "messages", "credits", lines).groupBy("report", "item")
+             .agg(F.count_distinct("userid").alias("users"), F.sum("messages").alias("messages"), F.sum("credits").alias("credits")))
+    total = clean.sparkSession.range(1).select(F.lit("overall_metrics").alias("report"))
+    return found.join(total, "report", "full").select(
+        "report", "item", F.coalesce("users", F.lit(0)).cast("long").alias("users"),
+        F.coalesce("messages", F.lit(0)).cast("long").alias("messages"), F.coalesce("credits", F.lit(0.0)).alias("credits"))

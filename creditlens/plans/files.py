@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditlens.operators import usage
+from creditlens.operators import deliveries, usage
 from creditlens.plans.base import clean_reports
 from creditlens.plans.usage import USAGE_BY_CLIENT_SQL
 from creditlens.session import new_work_dir
@@ -169,3 +170,22 @@ def export_reports(spark: SparkSession, data_dir: str, output: str | None = None
 
 # The exported report is the client breakdown, so its read-back equals that report.
 EXPORT_REPORTS_SQL = USAGE_BY_CLIENT_SQL
+
+
+def report_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days for which an account's daily report file never arrived."""
+    catalogued = tables.usage_reports(spark, data_dir).select(F.col("source_file").alias("path"))
+    delivered = tables.report_lines(spark, data_dir).select(F.col("file_path").alias("path"))
+    return deliveries.report_delivery_gaps(catalogued.union(delivered))
+
+
+REPORT_DELIVERY_GAPS_SQL = """
+WITH paths AS (SELECT string_split(source_file, '/') AS p FROM usage_reports
+               UNION SELECT string_split(file_path, '/') FROM report_lines),
+delivered AS (SELECT DISTINCT p[2] AS account, p[4] AS region,
+                CAST(try_strptime(p[5] || '-' || p[6] || '-' || p[7], '%Y-%m-%d') AS DATE) AS day FROM paths),
+days AS (SELECT * FROM delivered WHERE day IS NOT NULL),
+following AS (SELECT *, coalesce(lead(day) OVER (PARTITION BY account, region ORDER BY day),
+                                 (SELECT max(day) + 1 FROM days)) AS next_day FROM days)
+SELECT account, region, day + 1 AS gap_start, next_day - 1 AS gap_end, next_day - day - 1 AS days
+FROM following WHERE next_day > day + 1"""

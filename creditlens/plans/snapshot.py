@@ -16,6 +16,7 @@ from creditlens.session import new_work_dir
 from creditlens.sources import catalog, report_table, tables
 from creditlens.sources.export import export_report
 from creditlens.sources.report_files import ingest_report_files
+from creditlens.streaming import ingest
 
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("report", T.StringType(), False),
@@ -117,3 +118,26 @@ def reprocess_from_raw(spark: SparkSession, data_dir: str, output: str | None =
     summary = _write_dashboard(spark, clean, tables.user_directory(spark, data_dir), as_of, f"{output}/reports")
     table_row = spark.createDataFrame([("report_table", f"{output}/report_table", clean.count())], SNAPSHOT_SCHEMA)
     return table_row.unionByName(summary)
+
+
+def refresh_reports(spark: SparkSession, clean: DataFrame, directory: DataFrame, output: str, as_of=None) -> DataFrame:
+    """Writes every dashboard report over the cleaned rows to its folder under ``output``,
+    replacing the previous run's, and returns the headline, client, tier and daily figures."""
+    _write_dashboard(spark, clean, directory, as_of, output)
+    return usage.usage_summary(clean)
+
+
+def daily_refresh(spark: SparkSession, landing: str, table: str, checkpoint: str, directory: DataFrame, output: str,
+                  fmt: str = ingest.LINES, max_files_per_trigger: int = 64, as_of=None) -> DataFrame:
+    """The daily run: takes newly landed report files into the stored table at ``table``, each
+    exactly once, then refreshes the dashboard's reports from that table."""
+    stored = ingest.incremental_ingest(spark, landing, table, checkpoint, fmt, max_files_per_trigger)
+    return refresh_reports(spark, stored, directory, output, as_of)
+
+
+def session_table_reports(spark: SparkSession, database: str, directory: DataFrame, output: str, table: str | None = None,
+                          as_of=None) -> DataFrame:
+    """Refreshes the dashboard's reports from a raw report table of the session's catalog: the
+    one named ``table``, else the database's first by name."""
+    raw = spark.table(catalog.resolve_session_table(spark, database, table))
+    return refresh_reports(spark, clean_usage_reports(raw), directory, output, as_of)

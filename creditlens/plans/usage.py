@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.operators import usage as ops
 from creditlens.plans.base import CLEAN_USAGE_REPORTS_CTE, clean_reports, with_ctes
+from creditlens.session import new_work_dir
 
 
 def overall_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,3 +155,21 @@ lags AS (SELECT date, source_file,
 SELECT date, count(*) AS rows, count(*) FILTER (WHERE lag_days > 1) AS late_rows,
        max(lag_days) AS max_lag_days, count(DISTINCT source_file) AS files
 FROM lags GROUP BY date""")
+
+
+def usage_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Writes usage by month, account, tier and client, with all subtotals, as a table and returns it."""
+    output = output or new_work_dir(spark, "usage-cube")
+    ops.usage_cube(clean_reports(spark, data_dir)).write.parquet(output)
+    return spark.read.parquet(output)
+
+
+USAGE_CUBE_SQL = with_ctes(CLEAN_USAGE_REPORTS_CTE, """
+reports AS (SELECT *, string_split(source_file, '/')[2] AS account FROM clean_usage_reports)""", body="""
+SELECT list_filter([CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(account) = 0 THEN 'account' END,
+                    CASE WHEN grouping(subscription_tier) = 0 THEN 'subscription_tier' END,
+                    CASE WHEN grouping(client_type) = 0 THEN 'client_type' END], lambda d: d IS NOT NULL) AS grouped_by,
+       month, account, subscription_tier, client_type, count(DISTINCT userid) AS users,
+       CAST(coalesce(sum(total_messages), 0) AS BIGINT) AS messages, coalesce(sum(credits_used), 0.0) AS credits,
+       coalesce(sum(overage_credits_used), 0.0) AS overage_credits
+FROM reports GROUP BY CUBE (month, account, subscription_tier, client_type)""")

@@ -9,7 +9,7 @@ from compare import assert_same_rows, duckdb_rows
 from conftest import data_dir
 
 PLAN_MODULES = ["usage", "engagement", "credits", "activity", "trends", "quality", "files",
-                "approx", "maintenance"]
+                "approx", "maintenance", "costs"]
 
 
 def _cases():
