@@ -17,6 +17,11 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # than an apostrophe follows.
 PIECE = re.compile(rf"[{SPACE}]*[^\W_]++(?=[{SPACE}!-&(-/:-@\[-`{{-~]|\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
+# How byte-level tokenizers write bytes as characters: those that Latin-1 shows stand for
+# themselves, the others for the characters from 256 on.
+SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in SHOWN)}
+
 
 def tokenizer_file(name: str) -> str:
     """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -28,8 +33,8 @@ class TextEncoder:
     a word and punctuation, as byte-level and word-end ones do.
 
     A text's ids are then those of its words, each with the white space before it, one after the
-    other. Words recur, so most are looked up. Words of ASCII letters, which such tokenizers never
-    split before merging, go straight to the tokenizer's merge rules.
+    other. Words recur, so most are looked up. Words of letters, which such tokenizers never split
+    before merging, go straight to the tokenizer's merge rules.
     """
 
     def __init__(self, path: str, size: int = 1_000_000):
@@ -39,12 +44,16 @@ class TextEncoder:
         normal = self.tokenizer.normalizer.normalize_str(" Ab") if self.tokenizer.normalizer else " Ab"
         (seen, _), = self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
         self.space, self.lower = seen[:-2], seen.endswith("ab")
+        self.verbatim = not self.tokenizer.normalizer and self.tokenizer.pre_tokenizer.pre_tokenize_str(" 12345") == [("\u012012345", (0, 6))]
 
     def _encode_piece(self, piece: str) -> bytes:
         word = piece.removeprefix(" ")
         if word.isascii() and word.isalpha():
             seen = (self.space if len(word) < len(piece) else "") + (word.lower() if self.lower else word)
             return np.array([t.id for t in self.merge(seen)], "<u4").tobytes()
+        if self.verbatim and (word.isalpha() or word.isascii() and word.isdigit()):
+            seen = piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            return np.array([t.id for t in self.merge(seen)], "<u4").tobytes()
         parts = PIECE.findall(piece)
         if len(parts) != 1:
             return b"".join(map(self.known.__getitem__, parts))

@@ -87,5 +87,6 @@ def test_encoding_by_words_equals_encoding_whole_texts(name):
     encoder = TextEncoder(tokenizer_file(name), size=8)
     # Made up for the test; some texts spell out the tokenizers' own special tokens.
     for text in ["", "one two  two\n\none", "a<|endoftext|>b <|startoftext|> c", "<|endoftext|>", "　x ́ ", "é" * 3000, "one",
-                 "It's 'tis don't. a_b.c x### (y)! 12,5% <b>É</b>'s \0 z", "Ab   cd \n ef  ", "naïve-Ångström; 中文。ok=\u0338"]:
+                 "It's 'tis don't. a_b.c x### (y)! 12,5% <b>É</b>'s \0 z", "Ab   cd \n ef  ", "naïve-Ångström; 中文。ok=\u0338",
+                 " été 2024 007 ٣٤ ½ Straße 東京 Ωmega x² \xad"]:
         assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
