@@ -4,124 +4,307 @@ Two word-pair language models, one of the target and one of the whole corpus, sh
 vocabulary and one smoothing. A document's score is the difference of its losses per word under
 the two: the lower, the more it reads like the target rather than like the corpus at large.
 
-The vocabulary and the stored pairs are those that make up at least a fixed share of the corpus.
-As shares sum to one, this bounds both tables at any corpus size, while every word and pair of
-all documents is counted.
+Every word and every pair seen at least twice is kept, so both tables grow with the corpus. They
+are Spark tables dealt into buckets by hash; no process holds more than a few buckets. Documents
+are handled in chunks: a chunk sends its distinct words, then its distinct pairs, to their
+buckets and gets their counts back. A very common word or pair thus costs its bucket one entry
+per chunk, not one per occurrence.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm.text import read_table
+from creditlens.llm.text import read_table, written
 
-WORD_SHARE, PAIR_SHARE = 1e-6, 4e-7  # at most a million words and 2.5 million pairs
-UNKNOWN, START = 0, 1  # ids of rare words and of the place before a text's first word
+LEAST = 2  # occurrences in the corpus from which a word or pair is kept
+UNKNOWN, START = 0, 1  # ids of other words and of the place before a text's first word
 PAIR_WEIGHT = 0.7
+CHUNK_WORDS, BUCKET_WORDS, LEAST_BUCKETS = 1 << 20, 1 << 22, 32
+
+CHUNKS = "chunk long, n long, doc_ids array<long>, lengths binary, target binary, tokens binary, words binary"
+ASKED = "bucket long, chunk long, keys binary, counts binary"
+ANSWERS = "bucket long, chunk long, found binary"
 
 
 @dataclass
 class PairModels:
-    """Losses under the target (row 0) and the corpus (row 1).
+    """Counts of the target and of the corpus.
 
-    ``pairs`` are sorted keys, first id times the vocabulary's size plus second id, with
-    ``pair_loss``. Any other pair costs ``word_loss`` of its second word plus ``turn_loss`` of
-    its first.
+    ``words`` and ``pairs`` have a row per bucket. Counts of words come as four rows: as a
+    pair's second word in the target and the corpus, then as its first word in both. ``total``
+    and ``unknown`` are such counts of all words and of those not kept. Ids of words lie below
+    ``id_limit``.
     """
 
-    vocabulary: list[bytes]
-    pairs: np.ndarray
-    pair_loss: np.ndarray
-    word_loss: np.ndarray
-    turn_loss: np.ndarray
+    words: DataFrame
+    pairs: DataFrame | None
+    buckets: int
+    size: int
+    id_limit: int
+    total: np.ndarray
+    unknown: np.ndarray
 
-    def losses(self, ids: np.ndarray) -> np.ndarray:
-        """Summed losses of a text, one for each model."""
-        before = np.concatenate([[START], ids[:-1]])
-        keys = before * self.word_loss.shape[1] + ids
-        place = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-        stored = self.pairs[place] == keys
-        return np.where(stored, self.pair_loss[:, place], self.word_loss[:, ids] + self.turn_loss[:, before]).sum(axis=1)
 
+def _squeeze(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
-def _word_ids(vocabulary: list[bytes]) -> dict[bytes, int]:
-    return {w: i for i, w in enumerate(vocabulary, START + 1)}
 
+def _stretch(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
 
-def _to_ids(text: bytes | None, ids: dict[bytes, int]) -> np.ndarray:
-    words = (text or b"").lower().split()
-    return np.fromiter((ids.get(w, UNKNOWN) for w in words), np.int64, len(words))
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers with bytes of equal weight side by side, which compresses small ones well."""
+    return _squeeze(np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
 
-def _vocabulary(docs: DataFrame, word_share: float) -> list[bytes]:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = Counter()
-            for text in batch.column(0).cast(pa.binary()):
-                found.update((text.as_py() or b"").lower().split())
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())],
-                                             ["word", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    # One pass gives the counts; the total follows from the same shuffle.
-    counts = counts.cache()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    words = counts.where(F.col("n") >= max(2, word_share * total)).select("word").toArrow()["word"].to_pylist()
-    counts.unpersist()
-    return sorted(bytes(w) for w in words)
-
-
-def train(docs: DataFrame, target_ids: DataFrame, word_share: float = WORD_SHARE, pair_share: float = PAIR_SHARE) -> PairModels:
-    """Count words and pairs of all ``docs`` (``doc_id``, ``text``) and, separately, of those
-    whose id is in ``target_ids``."""
-    vocabulary = _vocabulary(docs, word_share)
-    size = len(vocabulary) + 2
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = _word_ids(shared.value)
+def _unpack(data: bytes, rows: int = 1) -> np.ndarray:
+    numbers = np.frombuffer(_stretch(data), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+    return numbers if rows == 1 else numbers.reshape(rows, -1)
+
+
+def _rows(table: pa.Table | pa.RecordBatch) -> Iterator[dict]:
+    for i in range(table.num_rows):
+        yield {name: table.column(name)[i].as_py() for name in table.schema.names}
+
+
+def _table(rows: list[tuple], schema: str) -> pa.Table:
+    kinds = {"long": pa.int64(), "binary": pa.binary(), "double": pa.float64(), "array<long>": pa.list_(pa.int64())}
+    fields = [f.split() for f in schema.split(", ")]
+    columns = zip(*rows) if rows else [[]] * len(fields)
+    return pa.table({name: pa.array(c, kinds[kind]) for (name, kind), c in zip(fields, columns)})
+
+
+def _dealt(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket that occurs, with its places in their order."""
+    if len(bucket):
+        order = np.argsort(bucket, kind="stable")
+        for places in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+            yield int(bucket[places[0]]), places
+
+
+def _word_buckets(words: list[bytes], buckets: int) -> np.ndarray:
+    return np.fromiter(map(crc32, words), np.int64, len(words)) % buckets
+
+
+def _pair_buckets(pairs: np.ndarray, buckets: int) -> np.ndarray:
+    return ((pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
+
+
+def _chunks(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``target`` of ``docs`` in rows of about a million words, each text
+    as numbers of the chunk's own word list."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = 0
+
+        def chunk() -> pa.RecordBatch:
+            lengths = np.array([len(t) for t in tokens])
+            row = ((TaskContext.get().partitionId() << 32) + made, int(lengths.sum()), ids, _pack(lengths), _pack(np.array(target)),
+                   _pack(np.concatenate(tokens)), _squeeze(b" ".join(place)))
+            return _table([row], CHUNKS).to_batches()[0]
+
+        def nothing() -> tuple[list, list, list, defaultdict, int]:
+            place = defaultdict()
+            place.default_factory = place.__len__
+            return [], [], [], place, 0
+
+        ids, target, tokens, place, held = nothing()
         for batch in batches:
-            keys, weight = [np.zeros(0, np.int64)], [np.zeros(0, bool)]
-            for text, target in zip(batch.column(0).cast(pa.binary()), batch.column(1).to_pylist()):
-                words = _to_ids(text.as_py(), ids)
-                keys.append(np.concatenate([[START], words[:-1]]) * size + words if len(words) else words)
-                weight.append(np.full(len(words), target))
-            pairs, place = np.unique(np.concatenate(keys), return_inverse=True)
-            in_target = np.bincount(place, np.concatenate(weight), len(pairs)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(pairs), pa.array(in_target), pa.array(np.bincount(place, minlength=len(pairs)))],
-                ["pair", "target", "corpus"])
+            for doc_id, text, in_target in zip(batch.column(0), batch.column(1).cast(pa.binary()), batch.column(2)):
+                words = (text.as_py() or b"").lower().split()
+                ids.append(doc_id.as_py())
+                target.append(in_target.as_py())
+                tokens.append(np.fromiter(map(place.__getitem__, words), np.int32, len(words)))
+                held += len(words) + 1
+                if held >= CHUNK_WORDS:
+                    yield chunk()
+                    made += 1
+                    ids, target, tokens, place, held = nothing()
+        if ids:
+            yield chunk()
+
+    return written(docs.select(F.col("doc_id").cast("long"), "text", "target").mapInArrow(gather, CHUNKS), "lm-chunks")
+
+
+def _asked_words(chunks: DataFrame, buckets: int) -> DataFrame:
+    """The words of each chunk with their counts, a row for each bucket."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in chain.from_iterable(map(_rows, batches)):
+            words, tokens, lengths = _stretch(row["words"]).split(), _unpack(row["tokens"]), _unpack(row["lengths"])
+            in_target, first = np.repeat(_unpack(row["target"]), lengths), np.ones(len(tokens))
+            first[np.cumsum(lengths)[lengths > 0] - 1] = 0  # nothing follows a text's last word
+            counts = np.array([np.bincount(tokens, w, len(words)) for w in (in_target, None, in_target * first, first)]).astype(np.int64)
+            asked = [(bucket, row["chunk"], _squeeze(b" ".join(words[i] for i in places)), _pack(counts[:, places]))
+                     for bucket, places in _dealt(_word_buckets(words, buckets))]
+            yield from _table(asked, ASKED).to_batches()
+
+    return chunks.mapInArrow(ask, ASKED)
+
+
+def _count_words(chunks: DataFrame) -> PairModels:
+    """Models that know words only."""
+    buckets = max(LEAST_BUCKETS, (chunks.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS)
+    schema = "bucket long, keys binary, counts binary, n long, sums array<long>"
+
+    def merge(asked: pa.Table) -> pa.Table:
+        place = defaultdict()
+        place.default_factory = place.__len__
+        places, counts = [], []
+        for row in _rows(asked):
+            places += map(place.__getitem__, _stretch(row["keys"]).split())
+            counts.append(_unpack(row["counts"], 4))
+        sums = np.array([np.bincount(places, c, len(place)) for c in np.concatenate(counts, axis=1)]).astype(np.int64)
+        words, order = list(place), np.argsort(-sums[1], kind="stable")  # common words get small ids
+        kept = order[sums[1, order] >= LEAST]
+        total = sums.sum(axis=1)
+        return _table([(asked["bucket"][0].as_py(), _squeeze(b" ".join(words[i] for i in kept)), _pack(sums[:, kept]), len(kept),
+                        [*total.tolist(), *(total - sums[:, kept].sum(axis=1)).tolist()])], schema)
+
+    words = written(_asked_words(chunks, buckets).groupBy("bucket").applyInArrow(merge, schema), "lm-words")
+    n, most, *sums = (x or 0 for x in words.agg(F.sum("n"), F.max("n"), *(F.sum(F.col("sums")[i]) for i in range(8))).first())
+    return PairModels(words.select("bucket", "keys", "counts"), None, buckets, n + 2, most * buckets + 2, np.array(sums[:4]), np.array(sums[4:]))
 
+
+def _with_word_counts(chunks: DataFrame, models: PairModels) -> DataFrame:
+    """``chunks`` with, in place of each word, its id and its four counts in ``models``."""
+    buckets, unknown = models.buckets, models.unknown
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        ids, table = {}, np.zeros((5, 1), np.int64)
+        table[1:, 0] = unknown
+        for row in _rows(known):
+            words = _stretch(row["keys"]).split()
+            ids = dict(zip(words, range(1, len(words) + 1)))
+            numbers = np.arange(len(words)) * buckets + row["bucket"] + 2
+            table = np.concatenate([table, np.vstack([numbers, _unpack(row["counts"], 4)])], axis=1)
+        return _table([(row["bucket"], row["chunk"], _pack(table[:, [ids.get(w, 0) for w in _stretch(row["keys"]).split()]]))
+                       for row in _rows(asked)], ANSWERS)
+
+    def put(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        found = {row["bucket"]: row["found"] for row in _rows(answers)}
+        rows = []
+        for row in _rows(chunk):
+            words = _stretch(row["words"]).split()
+            table = np.zeros((5, len(words)), np.int64)
+            for bucket, places in _dealt(_word_buckets(words, buckets)):
+                table[:, places] = _unpack(found[bucket], 5)
+            rows.append((*(row[c] for c in chunk.schema.names[:-1]), _pack(table)))
+        return _table(rows, CHUNKS)
+
+    answers = _asked_words(chunks, buckets).groupBy("bucket").cogroup(models.words.groupBy("bucket")).applyInArrow(answer, ANSWERS)
+    return written(chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(put, CHUNKS), "lm-numbered")
+
+
+def _pairs_of(row: dict, id_limit: int) -> tuple[np.ndarray, ...]:
+    """Distinct pairs of a chunk in ascending order, the places of their first and second words in
+    the chunk's word list (whose length stands for the start), and the pair at each word."""
+    tokens, lengths, ids = _unpack(row["tokens"]), _unpack(row["lengths"]), _unpack(row["words"], 5)[0]
+    before = np.concatenate([[0], tokens[:-1]])[:len(tokens)]
+    before[(np.cumsum(lengths) - lengths)[lengths > 0]] = len(ids)
+    pairs, one, place = np.unique(np.append(ids, START)[before] * id_limit + ids[tokens], return_index=True, return_inverse=True)
+    return pairs, before[one], tokens[one], place
+
+
+def _asked_pairs(numbered: DataFrame, models: PairModels, counted: bool) -> DataFrame:
+    """The distinct pairs of each chunk, if ``counted`` with their counts, a row for each bucket."""
+    buckets, id_limit = models.buckets, models.id_limit
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in chain.from_iterable(map(_rows, batches)):
+            pairs, _, _, place = _pairs_of(row, id_limit)
+            if counted:
+                in_target = np.repeat(_unpack(row["target"]), _unpack(row["lengths"]))
+                counts = np.array([np.bincount(place, w, len(pairs)) for w in (in_target, None)]).astype(np.int64)
+            asked = [(bucket, row["chunk"], _pack(np.diff(pairs[places], prepend=0)), _pack(counts[:, places]) if counted else None)
+                     for bucket, places in _dealt(_pair_buckets(pairs, buckets))]
+            yield from _table(asked, ASKED).to_batches()
+
+    return numbered.mapInArrow(ask, ASKED)
+
+
+def _count_pairs(numbered: DataFrame, models: PairModels) -> DataFrame:
+    schema = "bucket long, keys binary, counts binary"
+
+    def merge(asked: pa.Table) -> pa.Table:
+        rows = list(_rows(asked))
+        pairs, place = np.unique(np.concatenate([np.cumsum(_unpack(r["keys"])) for r in rows]), return_inverse=True)
+        counts = np.concatenate([_unpack(r["counts"], 2) for r in rows], axis=1)
+        sums = np.array([np.bincount(place, c, len(pairs)) for c in counts]).astype(np.int64)
+        kept = sums[1] >= LEAST
+        return _table([(rows[0]["bucket"], _pack(np.diff(pairs[kept], prepend=0)), _pack(sums[:, kept]))], schema)
+
+    return written(_asked_pairs(numbered, models, True).groupBy("bucket").applyInArrow(merge, schema), "lm-pairs")
+
+
+def _losses(numbered: DataFrame, models: PairModels) -> DataFrame:
+    id_limit, buckets, size, total = models.id_limit, models.buckets, models.size, models.total
+    schema = "doc_id long, n_words long, target_loss double, corpus_loss double, score double"
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        pairs, counts = np.zeros(0, np.int64), np.zeros((2, 0), np.int64)
+        for row in _rows(known):
+            pairs, counts = np.cumsum(_unpack(row["keys"])), _unpack(row["counts"], 2)
+        pairs, counts = np.append(pairs, np.iinfo(np.int64).max), np.append(counts, np.zeros((2, 1), np.int64), axis=1)
+        answers = []
+        for row in _rows(asked):
+            keys = np.cumsum(_unpack(row["keys"]))
+            place = np.searchsorted(pairs, keys)
+            answers.append((row["bucket"], row["chunk"], _pack(counts[:, place] * (pairs[place] == keys))))
+        return _table(answers, ANSWERS)
+
+    def lose(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        found = {row["bucket"]: row["found"] for row in _rows(answers)}
+        tables = []
+        for row in _rows(chunk):
+            pairs, before, after, place = _pairs_of(row, id_limit)
+            seen = np.zeros((2, len(pairs)))
+            for bucket, places in _dealt(_pair_buckets(pairs, buckets)):
+                seen[:, places] = _unpack(found[bucket], 2)
+            words = _unpack(row["words"], 5)
+            as_second = words[1:3, after]
+            as_first = np.append(words[3:], (total[:2] - total[2:])[:, None], axis=1)[:, before]  # texts start once each
+            turn = np.where(as_first > 0, 1 - PAIR_WEIGHT, 1.0)  # after a word it never saw, a model knows words only
+            share = PAIR_WEIGHT * seen / np.maximum(as_first, 1) + turn * (as_second + 1) / (total[:2, None] + size)
+            n = _unpack(row["lengths"])
+            text = np.repeat(np.arange(len(n)), n)
+            loss = [np.bincount(text, x[place], len(n)) / np.maximum(n, 1) for x in -np.log(share)]
+            tables.append(pa.table([pa.array(row["doc_ids"], pa.int64()), pa.array(n),
+                                    *(pa.array(x, mask=n == 0) for x in (*loss, loss[0] - loss[1]))],
+                                   ["doc_id", "n_words", "target_loss", "corpus_loss", "score"]))
+        return pa.concat_tables(tables) if tables else _table([], schema)
+
+    answers = _asked_pairs(numbered, models, False).groupBy("bucket").cogroup(models.pairs.groupBy("bucket")).applyInArrow(answer, ANSWERS)
+    return numbered.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(lose, schema)
+
+
+def _train(docs: DataFrame, target_ids: DataFrame) -> tuple[PairModels, DataFrame]:
+    """The models, and ``docs`` in chunks with the models' counts of their words."""
     marked = target_ids.select(F.col("doc_id").alias("target_id")).where("target_id is not null").distinct()
-    texts = docs.join(marked, F.col("doc_id") == F.col("target_id"), "left") \
-        .select("text", F.col("target_id").isNotNull().alias("target"))
-    sums = [F.sum("target").alias("target"), F.sum("corpus").alias("corpus")]
-    pairs = texts.mapInArrow(count, "pair long, target long, corpus long").groupBy("pair").agg(*sums).cache()
-    second = F.col("pair") % size
-    totals = [np.zeros((2, size)), np.zeros((2, size))]
-    for table, word in zip(totals, (F.expr(f"pair div {size}"), second)):
-        rows = pairs.groupBy(word.cast("long").alias("word")).agg(*sums).toArrow()  # one row per word
-        table[:, rows["word"].to_numpy()] = [rows["target"].to_numpy(), rows["corpus"].to_numpy()]
-    as_first, as_second = totals
-    total = as_second.sum(axis=1, keepdims=True)
-    frequent = pairs.where(F.col("corpus") >= max(2, pair_share * total[1, 0])).orderBy("pair").toArrow()
-    pairs.unpersist()
-
-    word_share_of = (as_second + 1) / (total + size)
-    turn = np.where(as_first > 0, 1 - PAIR_WEIGHT, 1.0)  # after a word it never saw, a model knows words only
-    keys = np.append(frequent["pair"].to_numpy(), np.iinfo(np.int64).max)
-    found = np.array([frequent["target"].to_numpy(), frequent["corpus"].to_numpy()], float)
-    before, after = keys[:-1] // size, keys[:-1] % size
-    share = PAIR_WEIGHT * found / np.maximum(as_first[:, before], 1) + turn[:, before] * word_share_of[:, after]
-    pair_loss = np.concatenate([-np.log(share), np.zeros((2, 1))], axis=1)
-    return PairModels(vocabulary, keys, pair_loss, -np.log(word_share_of), -np.log(turn))
+    chunks = _chunks(docs.join(marked, F.col("doc_id") == F.col("target_id"), "left")
+                     .select("doc_id", "text", F.col("target_id").isNotNull().alias("target")))
+    models = _count_words(chunks)
+    numbered = _with_word_counts(chunks, models)
+    models.pairs = _count_pairs(numbered, models)
+    return models, numbered
+
+
+def train(docs: DataFrame, target_ids: DataFrame) -> PairModels:
+    """Count words and pairs of all ``docs`` (``doc_id``, ``text``) and, separately, of those
+    whose id is in ``target_ids``."""
+    return _train(docs, target_ids)[0]
 
 
 def score(docs: DataFrame, models: PairModels) -> DataFrame:
@@ -131,26 +314,11 @@ def score(docs: DataFrame, models: PairModels) -> DataFrame:
     Null and empty texts have no words; their losses and score are null. Repeated rows score
     alike; an empty table gives an empty result; other columns are not read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = shared.value
-        ids = _word_ids(models.vocabulary)
-        for batch in batches:
-            n, loss = np.zeros(batch.num_rows, np.int64), np.zeros((2, batch.num_rows))
-            for i, text in enumerate(batch.column(1).cast(pa.binary())):
-                words = _to_ids(text.as_py(), ids)
-                if len(words):
-                    n[i], loss[:, i] = len(words), models.losses(words) / len(words)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n), *(pa.array(x, mask=n == 0) for x in (*loss, loss[0] - loss[1]))],
-                ["doc_id", "n_words", "target_loss", "corpus_loss", "score"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        of_batches, "doc_id long, n_words long, target_loss double, corpus_loss double, score double")
+    chunks = _chunks(docs.select("doc_id", "text", F.lit(False).alias("target")))
+    return _losses(_with_word_counts(chunks, models), models)
 
 
 def resemblance_to_good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document scored against those labelled as good."""
-    docs = read_table(spark, data_dir, "documents")
-    return score(docs, train(docs, read_table(spark, data_dir, "labels").where("quality = 1")))
+    models, numbered = _train(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where("quality = 1"))
+    return _losses(numbered, models)

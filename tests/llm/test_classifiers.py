@@ -82,9 +82,19 @@ def test_language_models_tell_the_target_apart(spark):
 
 def test_losses_are_those_of_the_smoothed_models(spark):
     docs = spark.createDataFrame([(1, "a b a b"), (2, "b a c"), (3, "a b")], "doc_id long, text string")
-    found = {r.doc_id: r.corpus_loss for r in lm_score.score(docs, lm_score.train(docs, docs.where("doc_id = 1"), 0, 0)).collect()}
+    found = {r.doc_id: r.corpus_loss for r in lm_score.score(docs, lm_score.train(docs, docs.where("doc_id = 1"))).collect()}
     # Vocabulary: rare, start, a, b. Nine words: four a, four b, one rare. Two of three texts start
     # with a; b follows three of four times.
     word = {"a": 5 / 13, "b": 5 / 13}
     first, then = 0.7 * 2 / 3 + 0.3 * word["a"], 0.7 * 3 / 4 + 0.3 * word["b"]
     assert found[3] == pytest.approx(-(math.log(first) + math.log(then)) / 2)
+
+
+def test_rare_words_and_pairs_count_in_a_large_corpus(spark):
+    """Ten million made-up words; two of them are seen three times each, always together."""
+    common = spark.range(100).selectExpr("id + 10 as doc_id", "repeat('common ', 100000) as text")
+    docs = common.union(spark.range(3).selectExpr("id", "'rare pair'"))
+    found = lm_score.score(docs.where("doc_id < 3"), lm_score.train(docs, docs.where("doc_id = 0"))).collect()
+    word = 4 / (10_000_006 + 5)  # vocabulary: other words, start, common, rare, pair
+    first, then = 0.7 * 3 / 103 + 0.3 * word, 0.7 + 0.3 * word
+    assert [r.corpus_loss for r in found] == pytest.approx([-(math.log(first) + math.log(then)) / 2] * 3)
