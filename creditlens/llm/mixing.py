@@ -4,7 +4,8 @@ The mix has as many words as the corpus. Sources share them by weight, but none
 a few times its own size. A source's documents are each taken as often as its target holds the
 whole source; the rest of the target is drawn by Pareto order sampling: each document gets
 random odds divided by its inclusion odds, and documents are taken in that order until the words
-are reached. All draws follow from the seed and the ids, so reruns agree.
+are reached. Where a long document leaves a gap or an excess, shorter ones are taken or given back.
+All draws follow from the seed and the ids, so reruns agree.
 """
 
 from __future__ import annotations
@@ -46,32 +47,56 @@ def uniform(seed: int, *keys: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12) + 0.5) / float(1 << 52)
 
 
-def pareto_sample(rows: DataFrame, group: str, inclusion: str, size: str, wanted: str, row_id: str,
-                  seed: int = 0) -> DataFrame:
-    """``rows`` with the boolean column ``drawn``: in each group, rows in Pareto order as far as
-    their sizes come to ``wanted`` (the last one where it brings the sum closer).
+def _running_sum(rows: DataFrame, group: str, p: Column, u: Column, size: Column, row_id: str) -> DataFrame:
+    """``rows`` with ``_end``, the sum of ``size`` up to each row of its group in Pareto order.
 
-    ``inclusion`` is a row's inclusion probability and may differ between the rows of a group.
     Groups are cut into bins along the order; bin sums give each bin its start, so that a large
     group never meets in one task.
     """
-    p = F.least(F.greatest(F.col(inclusion), F.lit(1e-12)), F.lit(1 - 1e-12))
-    u = uniform(seed, F.col(row_id))
-    ratio = (u / (1 - u)) / (p / (1 - p))
-    rows = rows.withColumn("_ratio", ratio)
+    p = F.least(F.greatest(p, F.lit(1e-12)), F.lit(1 - 1e-12))
+    rows = rows.withColumn("_ratio", (u / (1 - u)) / (p / (1 - p))).withColumn("_size", size)
     typical = rows.groupBy(group).agg(F.avg(p).alias("_p"), F.count(F.lit(1)).alias("_rows"))
     rows = rows.join(typical, group)
     spread = F.col("_ratio") * F.col("_p") / (1 - F.col("_p"))  # its odds, if all were alike
     bins = F.ceil(F.col("_rows") / F.lit(ROWS_PER_BIN))
     rows = rows.withColumn("_bin", F.floor(spread / (1 + spread) * bins).cast("long"))
-    sums = rows.groupBy(group, "_bin").agg(F.sum(size).alias("_sum"))
+    sums = rows.groupBy(group, "_bin").agg(F.sum("_size").alias("_sum"))
     earlier = Window.partitionBy(group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select(group, "_bin", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
-    within = Window.partitionBy(group, "_bin").orderBy("_ratio", row_id, size) \
+    within = Window.partitionBy(group, "_bin").orderBy("_ratio", row_id, "_size") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.join(starts, [group, "_bin"]).withColumn("_end", F.col("_start") + F.sum(size).over(within))
-    return rows.withColumn("drawn", F.col("_end") - F.col(size) / 2 < F.col(wanted)) \
-        .drop("_ratio", "_p", "_rows", "_bin", "_start", "_end")
+    return rows.join(starts, [group, "_bin"]).withColumn("_end", F.col("_start") + F.sum("_size").over(within)) \
+        .drop("_ratio", "_size", "_p", "_rows", "_bin", "_start")
+
+
+def pareto_sample(rows: DataFrame, group: str, inclusion: str, size: str, wanted: str, row_id: str,
+                  seed: int = 0) -> DataFrame:
+    """``rows`` with the boolean column ``drawn``: in each group, rows in Pareto order as far as
+    their sizes come to ``wanted`` (the last one where it brings the sum closer and is not longer
+    than ``wanted``: what it exceeds can then be given back).
+
+    ``inclusion`` is a row's inclusion probability and may differ between the rows of a group.
+    If the last row is so long that the sum stays more than a mean row off, the draw goes on
+    with shorter rows, or gives shorter ones back from its end, while there are any.
+    """
+    p, u = F.col(inclusion), uniform(seed, F.col(row_id))
+    drawn = _running_sum(rows, group, p, u, F.col(size), row_id) \
+        .withColumn("drawn", (F.col("_end") - F.col(size) / 2 < F.col(wanted)) & (F.col(size) <= F.col(wanted))).drop("_end")
+    while True:
+        drawn = written(drawn, "draw")
+        missing = drawn.groupBy(group).agg(
+            (F.first(wanted) - F.sum(F.when(F.col("drawn"), F.col(size)).otherwise(0))).alias("_missing"),
+            F.avg(size).alias("_mean"))
+        back, gap = F.col("_missing") < 0, F.abs("_missing")
+        # Rows of up to half the gap at least halve it, or all of them are moved: few passes are needed.
+        movable = (gap > F.col("_mean")) & (F.col("drawn") == back) & (F.col(size) > 0) & (F.col(size) * 2 <= gap)
+        open_rows = drawn.join(missing, group).withColumn("_movable", movable)
+        if open_rows.where("_movable").isEmpty():
+            return drawn
+        ends = _running_sum(open_rows, group, F.when(back, 1 - p).otherwise(p), F.when(back, 1 - u).otherwise(u),
+                            F.when(F.col("_movable"), F.col(size)).otherwise(0), row_id)
+        drawn = ends.withColumn("drawn", F.col("drawn") != (F.col("_movable") & (F.col("_end") <= gap))) \
+            .drop("_missing", "_mean", "_movable", "_end")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_copies: int = 3, seed: int = 0,
@@ -95,7 +120,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_copie
     rated = sized.drop("source").join(
         targets.withColumn("whole", F.floor(rate)).withColumn("part", rate - F.floor(rate)), "key")
     rated = rated.withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
-    drawn = written(pareto_sample(rated, "key", "part", "size", "rest", "doc_id", seed), "mix-draw")
+    drawn = pareto_sample(rated, "key", "part", "size", "rest", "doc_id", seed)
 
     missing = drawn.groupBy("key").agg(
         (F.first("rest") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("missing"))

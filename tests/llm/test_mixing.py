@@ -1,7 +1,7 @@
 """Targets, draws and copies of a mix."""
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -31,6 +31,7 @@ def test_sources_come_near_their_targets(spark, name):
     docs = documents(spark) if name == "odd" else spark.read.parquet(os.path.join(DATA_ROOT, name, "documents.parquet"))
     source = {r.doc_id: r.source for r in docs.collect()}
     size, largest, taken, target = defaultdict(int), defaultdict(int), defaultdict(int), {}
+    count = Counter(source.values())
     for r in docs.collect():
         size[r.source] += len((r.text or "").encode().split())
     rows = mix_sources(docs).collect()
@@ -43,9 +44,20 @@ def test_sources_come_near_their_targets(spark, name):
         assert r.source_size == size[s] and r.taken == r.copies * r.size <= 3 * r.size
     assert target == pytest.approx(brute_targets(size))
     assert all(abs(taken[s] - target[s]) <= largest[s] / 2 for s in target)
+    if name != "odd":  # there, some sources have too few short texts to make up for a long one
+        assert all(abs(taken[s] - target[s]) <= size[s] / count[s] for s in target)
     assert sorted(map(str, rows)) == sorted(map(str, mix_sources(docs.repartition(7)).collect()))
 
 
+def test_a_long_text_does_not_end_the_draw(spark):
+    """Thirty made-up sources, each with one text that holds a third of its words."""
+    docs = spark.range(30 * 201).selectExpr(
+        "id as doc_id", "concat('s', id % 30) as source", "repeat('word ', if(id < 30, 1000, 10)) as text")
+    rows = mix_sources(docs).selectExpr("doc_id % 30 as s", "*").groupBy("s") \
+        .agg({"taken": "sum", "target": "max"}).toDF("s", "taken", "target").collect()
+    assert len(rows) == 30 and all(abs(r.taken - r.target) <= 3000 / 201 for r in rows)
+
+
 def test_draws_follow_unequal_inclusion_probabilities(spark):
     """Rows of size 1: one half wanted three times as likely as the other."""
     rows = spark.range(40_000).selectExpr("id", "'g' as g", "1L as size", "if(id % 2 = 0, 0.6, 0.2) as p", "16000.0 as wanted")
