@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.llm.ngrams import PerWord, character_ngrams, class_contrast, labelled_sample, mean_weights
-from creditlens.llm.text import free_name, read_table
+from creditlens.llm.text import read_table
 
 SIZES = (3, 4, 5)
 PADDING = 10  # words with a zero vector added to each text, so that short ones do not score by one word
@@ -85,6 +85,15 @@ def train(texts: list[bytes], labels: np.ndarray, buckets: int = 1 << 20, width:
     return SubwordModel(scale * (vectors @ (softmax[1] - softmax[0])), float(bias[1] - bias[0]))
 
 
+def _scores(texts: pa.Array, model: SubwordModel) -> np.ndarray:
+    word_logit = model.words.__getitem__
+    logits = np.full(len(texts), -np.inf)
+    for i, text in enumerate(texts.cast(pa.binary())):
+        if words := (text.as_py() or b"").lower().split():
+            logits[i] = sum(map(word_logit, words)) / (len(words) + PADDING) + model.bias
+    return np.exp(-np.logaddexp(0, -logits))
+
+
 def score_toxicity(docs: DataFrame, model: SubwordModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher for toxic) for every row of ``docs``.
 
@@ -94,14 +103,8 @@ def score_toxicity(docs: DataFrame, model: SubwordModel, id_col: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(model)  # fixed size: one number per bucket
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_logit = shared.value.words.__getitem__
         for batch in batches:
-            logits = np.full(batch.num_rows, -np.inf)
-            for i, text in enumerate(batch.column(1).cast(pa.binary())):
-                if words := (text.as_py() or b"").lower().split():
-                    logits[i] = sum(map(word_logit, words)) / (len(words) + PADDING) + shared.value.bias
-            scores = np.exp(-np.logaddexp(0, -logits))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(batch.column(1), shared.value))], ["doc_id", "score"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(of_batches, "doc_id long, score double")
@@ -119,10 +122,17 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, per_class: int = 3000) ->
 
 
 def drop_toxic(docs: DataFrame, model: SubwordModel, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without the documents that score at or above ``threshold``; all columns stay."""
-    key = free_name(docs, "_toxic_id")
-    toxic = score_toxicity(docs, model).where(F.col("score") >= threshold).select(F.col("doc_id").alias(key))
-    return docs.join(toxic, F.col("doc_id").eqNullSafe(F.col(key)), "left_anti")
+    """``docs`` without the rows whose text scores at or above ``threshold``; all columns stay.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(place), shared.value) < threshold))
+
+    return docs.mapInArrow(of_batches, docs.schema)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

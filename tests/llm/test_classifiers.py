@@ -34,6 +34,16 @@ def test_unseen_spellings_score_like_the_word():
     assert unseen > 0.3 * known > 0 and other < 0.1 * known
 
 
+def test_toxic_rows_go_without_rows_that_share_their_id(spark):
+    """The insult is made up for the test."""
+    model = toxicity.train([f"{sentence(i, 40)} {'zorgblatter ' * 2 if i % 2 else ''}".encode() for i in range(200)], np.arange(200) % 2)
+    bad = "zorgblatter " * 40
+    docs = documents(spark, [(None, bad, "a"), (None, "good day", "a"), (1, bad, "a"), (1, "good night", "b"), (2, None, "b")])
+    kept = toxicity.drop_toxic(docs, model)
+    assert kept.schema == docs.schema
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, "good day"), (1, "good night"), (2, None)}
+
+
 def test_quality_on_labelled_documents(spark):
     folder, labels = joined(spark, "quality")
     rows = [r for r in quality.document_quality(spark, folder).collect() if r.doc_id in labels and not r.base_failed]
