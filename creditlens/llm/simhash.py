@@ -45,17 +45,21 @@ def fingerprint(text: bytes, shingle: int) -> int:
     return int(np.packbits(ones * 2 > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed long. A null text has no words."""
+def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
+                 keep: str | None = None) -> DataFrame:
+    """``doc_id`` and ``bits``, the fingerprint as a signed long, and the text column ``keep``, if
+    given. A null text has no words."""
+    kept = [keep] if keep else []
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).cast(pa.binary())
             bits = np.fromiter((fingerprint(t.as_py() or b"", shingle) for t in texts), np.uint64, len(texts))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64)), *batch.columns[2:]],
+                                             ["doc_id", "bits", *kept])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(of_batches, "doc_id long, bits long")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *kept)
+    return rows.mapInArrow(of_batches, ", ".join(["doc_id long, bits long", *(f"{c} string" for c in kept)]))
 
 
 def segment_balls(segments: int, radius: int) -> list[int]:
@@ -86,6 +90,20 @@ def near_links(prints: DataFrame, max_bits: int = 2, segments: int = 4) -> DataF
         .select(F.col("bits").alias("a"), F.col("other").alias("b"))
 
 
+def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``prints`` with ``component``, one number for each group of linked fingerprints, and
+    ``component_id``, the smallest id in it."""
+    distinct = written(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    nodes = connected_components(near_links(distinct.select("bits"), max_bits))
+    linked = distinct.withColumn("node", F.xxhash64("bits")).join(nodes, "node")
+    firsts = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = linked.join(firsts, "root").select("bits", "root", "component_id")
+    alone = distinct.join(named, "bits", "left") \
+        .select("bits", F.coalesce("root", F.xxhash64("bits")).alias("component"),  # roots are such hashes, too
+                F.coalesce("component_id", "first_id").alias("component_id"))
+    return prints.join(alone, "bits")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                     max_bits: int = 2) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``fingerprint`` as 16 hexadecimal digits and
@@ -95,23 +113,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     has no other. An empty table gives an empty result; other columns are not read.
     """
     prints = written(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    distinct = written(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    nodes = connected_components(near_links(distinct.select("bits"), max_bits))
-    linked = distinct.withColumn("node", F.xxhash64("bits")).join(nodes, "node")
-    firsts = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = linked.join(firsts, "root").select("bits", "component_id")
-    alone = distinct.join(named, "bits", "left") \
-        .select("bits", F.coalesce("component_id", "first_id").alias("component_id"))
-    return prints.join(alone, "bits").select(
+    return _grouped(prints, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one document of each group, that with the smallest id."""
-    key = free_name(docs, "_kept_id")
-    kept = near_duplicates(docs, id_col, **options).where(F.col("doc_id").eqNullSafe(F.col("component_id"))) \
-        .select(F.col("doc_id").alias(key))
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col(key)), "left_semi")
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
+                         max_bits: int = 2) -> DataFrame:
+    """``docs`` with one row of each group, that with the smallest id.
+
+    Rows are told apart by id and text, so that repeated and null ids do no harm.
+    """
+    key = free_name(docs, "_row_key")
+    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256)
+    keyed = docs.withColumn(key, F.concat_ws(":", digest, F.col(id_col).cast("string")))
+    rows = keyed.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.col(key).alias("row_key"))
+    prints = written(fingerprints(rows, shingle=shingle, keep="row_key"), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row_key"))
+    kept = _grouped(prints, max_bits).groupBy("component").agg(first.alias("first")).select(F.col("first.row_key").alias(key))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

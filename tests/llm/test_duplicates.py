@@ -102,6 +102,16 @@ def test_one_document_of_each_near_group_stays(spark):
     assert kept == named
 
 
+def test_near_copies_that_share_an_id_or_have_none(spark):
+    """Four made-up texts in two spellings each, which have the same fingerprint."""
+    texts = [" ".join(f"{w}{i}" for w in "abcdefghijklmnop") for i in range(4)]
+    ids = [(1, 1), (1, 2), (None, None), (None, None)]
+    docs = documents(spark, [(i, t, "a") for t, pair in zip(texts, ids) for i, t in zip(pair, (t, t.upper()))])
+    kept = drop_near_duplicates(docs).collect()
+    assert sorted(r.text.lower() for r in kept) == texts
+    assert sorted(map(str, (r.doc_id for r in kept))) == ["1", "1", "None", "None"]
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     assert exact_duplicates(empty).count() == near_duplicates(empty).count() == drop_exact_duplicates(empty).count() == 0
