@@ -13,6 +13,9 @@ to the tables of a data folder:
 * ``mixing``       – sources mixed to target weights
 * ``simhash``      – groups of nearly equal documents
 * ``lm_score``     – documents scored by how much they resemble a target corpus
+* ``piecewise``    – fingerprints that stay alike when a part of a text changes
+* ``align``        – the tokens of two tokenizers, aligned
+* ``negatives``    – hard negatives for embedding models
 
-``text``, ``tokens``, ``ngrams`` and ``components`` hold what several of them share.
+``text``, ``tokens``, ``ngrams``, ``packed`` and ``components`` hold what several of them share.
 """

@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlens.llm.packed import dealt, pack, row_dicts, squeeze, stretch, to_table, unpack
 from creditlens.llm.text import read_table, written
 
 LEAST = 2  # occurrences in the corpus from which a word or pair is kept
@@ -56,44 +57,6 @@ class PairModels:
     unknown: np.ndarray
 
 
-def _squeeze(data: bytes) -> bytes:
-    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
-
-
-def _stretch(data: bytes) -> bytes:
-    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers with bytes of equal weight side by side, which compresses small ones well."""
-    return _squeeze(np.ascontiguousarray(numbers, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
-
-
-def _unpack(data: bytes, rows: int = 1) -> np.ndarray:
-    numbers = np.frombuffer(_stretch(data), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
-    return numbers if rows == 1 else numbers.reshape(rows, -1)
-
-
-def _rows(table: pa.Table | pa.RecordBatch) -> Iterator[dict]:
-    for i in range(table.num_rows):
-        yield {name: table.column(name)[i].as_py() for name in table.schema.names}
-
-
-def _table(rows: list[tuple], schema: str) -> pa.Table:
-    kinds = {"long": pa.int64(), "binary": pa.binary(), "double": pa.float64(), "array<long>": pa.list_(pa.int64())}
-    fields = [f.split() for f in schema.split(", ")]
-    columns = zip(*rows) if rows else [[]] * len(fields)
-    return pa.table({name: pa.array(c, kinds[kind]) for (name, kind), c in zip(fields, columns)})
-
-
-def _dealt(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each bucket that occurs, with its places in their order."""
-    if len(bucket):
-        order = np.argsort(bucket, kind="stable")
-        for places in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-            yield int(bucket[places[0]]), places
-
-
 def _word_buckets(words: list[bytes], buckets: int) -> np.ndarray:
     return np.fromiter(map(crc32, words), np.int64, len(words)) % buckets
 
@@ -111,9 +74,9 @@ def _chunks(docs: DataFrame) -> DataFrame:
 
         def chunk() -> pa.RecordBatch:
             lengths = np.array([len(t) for t in tokens])
-            row = ((TaskContext.get().partitionId() << 32) + made, int(lengths.sum()), ids, _pack(lengths), _pack(np.array(target)),
-                   _pack(np.concatenate(tokens)), _squeeze(b" ".join(place)))
-            return _table([row], CHUNKS).to_batches()[0]
+            row = ((TaskContext.get().partitionId() << 32) + made, int(lengths.sum()), ids, pack(lengths), pack(np.array(target)),
+                   pack(np.concatenate(tokens)), squeeze(b" ".join(place)))
+            return to_table([row], CHUNKS).to_batches()[0]
 
         def nothing() -> tuple[list, list, list, defaultdict, int]:
             place = defaultdict()
@@ -142,14 +105,14 @@ def _asked_words(chunks: DataFrame, buckets: int) -> DataFrame:
     """The words of each chunk with their counts, a row for each bucket."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in chain.from_iterable(map(_rows, batches)):
-            words, tokens, lengths = _stretch(row["words"]).split(), _unpack(row["tokens"]), _unpack(row["lengths"])
-            in_target, first = np.repeat(_unpack(row["target"]), lengths), np.ones(len(tokens))
+        for row in chain.from_iterable(map(row_dicts, batches)):
+            words, tokens, lengths = stretch(row["words"]).split(), unpack(row["tokens"]), unpack(row["lengths"])
+            in_target, first = np.repeat(unpack(row["target"]), lengths), np.ones(len(tokens))
             first[np.cumsum(lengths)[lengths > 0] - 1] = 0  # nothing follows a text's last word
             counts = np.array([np.bincount(tokens, w, len(words)) for w in (in_target, None, in_target * first, first)]).astype(np.int64)
-            asked = [(bucket, row["chunk"], _squeeze(b" ".join(words[i] for i in places)), _pack(counts[:, places]))
-                     for bucket, places in _dealt(_word_buckets(words, buckets))]
-            yield from _table(asked, ASKED).to_batches()
+            asked = [(bucket, row["chunk"], squeeze(b" ".join(words[i] for i in places)), pack(counts[:, places]))
+                     for bucket, places in dealt(_word_buckets(words, buckets))]
+            yield from to_table(asked, ASKED).to_batches()
 
     return chunks.mapInArrow(ask, ASKED)
 
@@ -163,14 +126,14 @@ def _count_words(chunks: DataFrame) -> PairModels:
         place = defaultdict()
         place.default_factory = place.__len__
         places, counts = [], []
-        for row in _rows(asked):
-            places += map(place.__getitem__, _stretch(row["keys"]).split())
-            counts.append(_unpack(row["counts"], 4))
+        for row in row_dicts(asked):
+            places += map(place.__getitem__, stretch(row["keys"]).split())
+            counts.append(unpack(row["counts"], 4))
         sums = np.array([np.bincount(places, c, len(place)) for c in np.concatenate(counts, axis=1)]).astype(np.int64)
         words, order = list(place), np.argsort(-sums[1], kind="stable")  # common words get small ids
         kept = order[sums[1, order] >= LEAST]
         total = sums.sum(axis=1)
-        return _table([(asked["bucket"][0].as_py(), _squeeze(b" ".join(words[i] for i in kept)), _pack(sums[:, kept]), len(kept),
+        return to_table([(asked["bucket"][0].as_py(), squeeze(b" ".join(words[i] for i in kept)), pack(sums[:, kept]), len(kept),
                         [*total.tolist(), *(total - sums[:, kept].sum(axis=1)).tolist()])], schema)
 
     words = written(_asked_words(chunks, buckets).groupBy("bucket").applyInArrow(merge, schema), "lm-words")
@@ -185,24 +148,24 @@ def _with_word_counts(chunks: DataFrame, models: PairModels) -> DataFrame:
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         ids, table = {}, np.zeros((5, 1), np.int64)
         table[1:, 0] = unknown
-        for row in _rows(known):
-            words = _stretch(row["keys"]).split()
+        for row in row_dicts(known):
+            words = stretch(row["keys"]).split()
             ids = dict(zip(words, range(1, len(words) + 1)))
             numbers = np.arange(len(words)) * buckets + row["bucket"] + 2
-            table = np.concatenate([table, np.vstack([numbers, _unpack(row["counts"], 4)])], axis=1)
-        return _table([(row["bucket"], row["chunk"], _pack(table[:, [ids.get(w, 0) for w in _stretch(row["keys"]).split()]]))
-                       for row in _rows(asked)], ANSWERS)
+            table = np.concatenate([table, np.vstack([numbers, unpack(row["counts"], 4)])], axis=1)
+        return to_table([(row["bucket"], row["chunk"], pack(table[:, [ids.get(w, 0) for w in stretch(row["keys"]).split()]]))
+                       for row in row_dicts(asked)], ANSWERS)
 
     def put(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        found = {row["bucket"]: row["found"] for row in _rows(answers)}
+        found = {row["bucket"]: row["found"] for row in row_dicts(answers)}
         rows = []
-        for row in _rows(chunk):
-            words = _stretch(row["words"]).split()
+        for row in row_dicts(chunk):
+            words = stretch(row["words"]).split()
             table = np.zeros((5, len(words)), np.int64)
-            for bucket, places in _dealt(_word_buckets(words, buckets)):
-                table[:, places] = _unpack(found[bucket], 5)
-            rows.append((*(row[c] for c in chunk.schema.names[:-1]), _pack(table)))
-        return _table(rows, CHUNKS)
+            for bucket, places in dealt(_word_buckets(words, buckets)):
+                table[:, places] = unpack(found[bucket], 5)
+            rows.append((*(row[c] for c in chunk.schema.names[:-1]), pack(table)))
+        return to_table(rows, CHUNKS)
 
     answers = _asked_words(chunks, buckets).groupBy("bucket").cogroup(models.words.groupBy("bucket")).applyInArrow(answer, ANSWERS)
     return written(chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(put, CHUNKS), "lm-numbered")
@@ -211,7 +174,7 @@ def _with_word_counts(chunks: DataFrame, models: PairModels) -> DataFrame:
 def _pairs_of(row: dict, id_limit: int) -> tuple[np.ndarray, ...]:
     """Distinct pairs of a chunk in ascending order, the places of their first and second words in
     the chunk's word list (whose length stands for the start), and the pair at each word."""
-    tokens, lengths, ids = _unpack(row["tokens"]), _unpack(row["lengths"]), _unpack(row["words"], 5)[0]
+    tokens, lengths, ids = unpack(row["tokens"]), unpack(row["lengths"]), unpack(row["words"], 5)[0]
     before = np.concatenate([[0], tokens[:-1]])[:len(tokens)]
     before[(np.cumsum(lengths) - lengths)[lengths > 0]] = len(ids)
     pairs, one, place = np.unique(np.append(ids, START)[before] * id_limit + ids[tokens], return_index=True, return_inverse=True)
@@ -223,14 +186,14 @@ def _asked_pairs(numbered: DataFrame, models: PairModels, counted: bool) -> Data
     buckets, id_limit = models.buckets, models.id_limit
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in chain.from_iterable(map(_rows, batches)):
+        for row in chain.from_iterable(map(row_dicts, batches)):
             pairs, _, _, place = _pairs_of(row, id_limit)
             if counted:
-                in_target = np.repeat(_unpack(row["target"]), _unpack(row["lengths"]))
+                in_target = np.repeat(unpack(row["target"]), unpack(row["lengths"]))
                 counts = np.array([np.bincount(place, w, len(pairs)) for w in (in_target, None)]).astype(np.int64)
-            asked = [(bucket, row["chunk"], _pack(np.diff(pairs[places], prepend=0)), _pack(counts[:, places]) if counted else None)
-                     for bucket, places in _dealt(_pair_buckets(pairs, buckets))]
-            yield from _table(asked, ASKED).to_batches()
+            asked = [(bucket, row["chunk"], pack(np.diff(pairs[places], prepend=0)), pack(counts[:, places]) if counted else None)
+                     for bucket, places in dealt(_pair_buckets(pairs, buckets))]
+            yield from to_table(asked, ASKED).to_batches()
 
     return numbered.mapInArrow(ask, ASKED)
 
@@ -239,12 +202,12 @@ def _count_pairs(numbered: DataFrame, models: PairModels) -> DataFrame:
     schema = "bucket long, keys binary, counts binary"
 
     def merge(asked: pa.Table) -> pa.Table:
-        rows = list(_rows(asked))
-        pairs, place = np.unique(np.concatenate([np.cumsum(_unpack(r["keys"])) for r in rows]), return_inverse=True)
-        counts = np.concatenate([_unpack(r["counts"], 2) for r in rows], axis=1)
+        rows = list(row_dicts(asked))
+        pairs, place = np.unique(np.concatenate([np.cumsum(unpack(r["keys"])) for r in rows]), return_inverse=True)
+        counts = np.concatenate([unpack(r["counts"], 2) for r in rows], axis=1)
         sums = np.array([np.bincount(place, c, len(pairs)) for c in counts]).astype(np.int64)
         kept = sums[1] >= LEAST
-        return _table([(rows[0]["bucket"], _pack(np.diff(pairs[kept], prepend=0)), _pack(sums[:, kept]))], schema)
+        return to_table([(rows[0]["bucket"], pack(np.diff(pairs[kept], prepend=0)), pack(sums[:, kept]))], schema)
 
     return written(_asked_pairs(numbered, models, True).groupBy("bucket").applyInArrow(merge, schema), "lm-pairs")
 
@@ -255,36 +218,36 @@ def _losses(numbered: DataFrame, models: PairModels) -> DataFrame:
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         pairs, counts = np.zeros(0, np.int64), np.zeros((2, 0), np.int64)
-        for row in _rows(known):
-            pairs, counts = np.cumsum(_unpack(row["keys"])), _unpack(row["counts"], 2)
+        for row in row_dicts(known):
+            pairs, counts = np.cumsum(unpack(row["keys"])), unpack(row["counts"], 2)
         pairs, counts = np.append(pairs, np.iinfo(np.int64).max), np.append(counts, np.zeros((2, 1), np.int64), axis=1)
         answers = []
-        for row in _rows(asked):
-            keys = np.cumsum(_unpack(row["keys"]))
+        for row in row_dicts(asked):
+            keys = np.cumsum(unpack(row["keys"]))
             place = np.searchsorted(pairs, keys)
-            answers.append((row["bucket"], row["chunk"], _pack(counts[:, place] * (pairs[place] == keys))))
-        return _table(answers, ANSWERS)
+            answers.append((row["bucket"], row["chunk"], pack(counts[:, place] * (pairs[place] == keys))))
+        return to_table(answers, ANSWERS)
 
     def lose(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        found = {row["bucket"]: row["found"] for row in _rows(answers)}
+        found = {row["bucket"]: row["found"] for row in row_dicts(answers)}
         tables = []
-        for row in _rows(chunk):
+        for row in row_dicts(chunk):
             pairs, before, after, place = _pairs_of(row, id_limit)
             seen = np.zeros((2, len(pairs)))
-            for bucket, places in _dealt(_pair_buckets(pairs, buckets)):
-                seen[:, places] = _unpack(found[bucket], 2)
-            words = _unpack(row["words"], 5)
+            for bucket, places in dealt(_pair_buckets(pairs, buckets)):
+                seen[:, places] = unpack(found[bucket], 2)
+            words = unpack(row["words"], 5)
             as_second = words[1:3, after]
             as_first = np.append(words[3:], (total[:2] - total[2:])[:, None], axis=1)[:, before]  # texts start once each
             turn = np.where(as_first > 0, 1 - PAIR_WEIGHT, 1.0)  # after a word it never saw, a model knows words only
             share = PAIR_WEIGHT * seen / np.maximum(as_first, 1) + turn * (as_second + 1) / (total[:2, None] + size)
-            n = _unpack(row["lengths"])
+            n = unpack(row["lengths"])
             text = np.repeat(np.arange(len(n)), n)
             loss = [np.bincount(text, x[place], len(n)) / np.maximum(n, 1) for x in -np.log(share)]
             tables.append(pa.table([pa.array(row["doc_ids"], pa.int64()), pa.array(n),
                                     *(pa.array(x, mask=n == 0) for x in (*loss, loss[0] - loss[1]))],
                                    ["doc_id", "n_words", "target_loss", "corpus_loss", "score"]))
-        return pa.concat_tables(tables) if tables else _table([], schema)
+        return pa.concat_tables(tables) if tables else to_table([], schema)
 
     answers = _asked_pairs(numbered, models, False).groupBy("bucket").cogroup(models.pairs.groupBy("bucket")).applyInArrow(answer, ANSWERS)
     return numbered.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(lose, schema)
