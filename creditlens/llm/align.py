@@ -10,7 +10,7 @@ are exact for whole characters only: tokens that share a character, or hold sing
 are told apart by the bytes that they decode to.
 
 Neither tokenizer merges across a space that follows a word, so texts are aligned word by word and
-words met before are looked up. Documents are handled in chunks of about a million words. A chunk
+words met before are looked up. Documents are handled in chunks of about half a million words. A chunk
 sends each pair of linked ids once, with its count, and gets the corpus-wide counts back, so the
 most common pair costs one row per chunk.
 """
@@ -37,7 +37,7 @@ from creditlens.llm.tokens import BYTE_CHARACTERS, SPACE, tokenizer_file
 
 WORD_START = re.compile(rf"(?<=[^{SPACE}]) (?=.)", re.DOTALL)
 WHITE = re.compile(f"[{SPACE}]")
-CHUNK_WORDS, WORDS_AT_ONCE = 1 << 20, 20_000
+CHUNK_WORDS, WORDS_AT_ONCE = 1 << 19, 20_000
 ID_BITS = 32  # a pair of ids is one long, the byte-level tokenizer's id in its upper half
 
 CHUNKS = "chunk long, doc_ids array<long>, lengths binary, words binary, groups binary, links binary, pairs array<long>, times array<long>"
@@ -65,7 +65,7 @@ class Aligner:
     text, both empty where the tokens of one side decode to other bytes.
     """
 
-    def __init__(self, byte_level_file: str, piece_file: str, size: int = 500_000):
+    def __init__(self, byte_level_file: str, piece_file: str, size: int = 250_000):
         self.a = Tokenizer.from_file(byte_level_file)
         self.a.encode_special_tokens = True  # their strings in a text are ordinary text
         self.a.post_processor = processors.ByteLevel(trim_offsets=False)
@@ -138,7 +138,7 @@ def _aligner(byte_level_file: str, piece_file: str) -> Aligner:
 
 
 def _chunks(docs: DataFrame, files: tuple[str, str]) -> DataFrame:
-    """Documents (``doc_id``, ``text``) in rows of about a million words, each text as numbers of
+    """Documents (``doc_id``, ``text``) in rows of about half a million words, each text as numbers of
     the chunk's own words, each word with its groups and linked pairs."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
