@@ -8,7 +8,7 @@ probabilities and compared with fixed thresholds.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from zlib import crc32
@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm.ngrams import PerWord, character_ngrams, class_contrast, labelled_sample, mean_weights
+from creditlens.llm.ngrams import Bag, PerWord, character_ngrams, labelled_bags, mean_weights, telling_bags
 from creditlens.llm.text import read_table
 
-SIZES = (2, 3, 4)
+SIZES, BUCKETS = (2, 3, 4), 1 << 20
+LEAST_CONTRAST = 5.0  # standard errors by which a bucket's shares must differ between the classes
 SYMBOLS = b"#*$%&|<>"
 PADDING = 10  # neutral words added to each text, so that short ones are not judged by one word
 LEAST_WORDS = 50
@@ -79,51 +80,65 @@ class QualityModel:
         return (sum(map(self.words.__getitem__, words)) + float(pairs)) / (len(words) + PADDING)
 
 
-def _features(words: list[bytes], grams_of: PerWord, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct buckets and their shares; pairs come after the ``buckets`` of words."""
-    counts = Counter(words)
-    parts = [grams_of[w] for w in counts]
-    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    pairs = _pair_buckets(np.fromiter(map(crc32, words), np.int64, len(words)), buckets) + buckets
-    shares = np.repeat(np.fromiter(counts.values(), np.float64, len(parts)) / sizes, sizes)
-    found, place = np.unique(np.concatenate([*parts, pairs]), return_inverse=True)
-    return found, np.bincount(place, np.concatenate([shares, np.ones(len(pairs))])) / (len(words) + PADDING)
+def bags_of_ngrams(buckets: int = BUCKETS) -> Callable[[bytes], Bag | None]:
+    """A function that gives a text's distinct buckets and their shares, or None if it has no
+    words; pairs of words come after the ``buckets`` of words."""
+    grams_of = PerWord(lambda w: np.array(character_ngrams(w, SIZES, buckets)), 100_000)
 
+    def bag(text: bytes) -> Bag | None:
+        if not (words := text.split()):
+            return None
+        counts = Counter(words)
+        parts = [grams_of[w] for w in counts]
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        pairs = _pair_buckets(np.fromiter(map(crc32, words), np.int64, len(words)), buckets) + buckets
+        shares = np.repeat(np.fromiter(counts.values(), np.float64, len(parts)) / sizes, sizes)
+        found, place = np.unique(np.concatenate([*parts, pairs]), return_inverse=True)
+        return found, np.bincount(place, np.concatenate([shares, np.ones(len(pairs))])) / (len(words) + PADDING)
 
-def train(texts: list[bytes], labels: np.ndarray, class_sizes: tuple[int, int] = (1, 1), buckets: int = 1 << 20,
-          epochs: int = 10, rate: float = 0.5, least_contrast: float = 5.0, seed: int = 0) -> QualityModel:
-    """Train on three quarters of the documents and calibrate on the rest.
+    return bag
+
+
+def train(texts: list[bytes], labels: np.ndarray, class_sizes: tuple[int, int] = (1, 1), buckets: int = BUCKETS) -> QualityModel:
+    """A model of a few texts at hand, a quarter of them spare; see ``fit``."""
+    bag = bags_of_ngrams(buckets)
+    rows = [(b, y) for b, y in zip(map(bag, texts), labels) if b]
+    labels, spare = np.array([y for _, y in rows]), np.arange(len(rows)) % 4 == 0
+    bags = telling_bags([b for b, _ in rows], np.where(spare, -1, labels), 2 * buckets, LEAST_CONTRAST, (buckets + SAME_WORD,))
+    return fit(bags, labels, spare, class_sizes, buckets)
+
+
+def fit(bags: list[Bag], labels: np.ndarray, spare: np.ndarray, class_sizes: tuple[int, int], buckets: int = BUCKETS,
+        epochs: int = 10, rate: float = 0.5, seed: int = 0) -> QualityModel:
+    """Train on all rows but the ``spare`` ones and calibrate on those.
 
     ``class_sizes`` are the true numbers of documents of class 0 and 1, which the calibration
-    restores. N-grams found about as often in both classes get no weight. If a class has no
-    documents, the model gives every text the probability of the other class.
+    restores. N-grams that don't occur in ``bags`` get no weight. If a class has no documents, the
+    model gives every text the probability of the other class.
     """
-    grams_of = PerWord(lambda w: np.array(character_ngrams(w, SIZES, buckets)))
-    rows = [(_features(words, grams_of, buckets), y) for t, y in zip(texts, labels) if (words := t.split())]
-    weights = np.zeros(2 * buckets)
-    if len({y for _, y in rows}) < 2:
-        sure = 4.0 * (np.mean([y for _, y in rows]) * 2 - 1) if rows else 0.0
-        return QualityModel(weights[:buckets], weights[buckets:], 1.0, sure)
+    if len(set(labels.tolist())) < 2:
+        sure = 4.0 * (np.mean(labels) * 2 - 1) if len(labels) else 0.0
+        return QualityModel(np.zeros(buckets, np.float32), np.zeros(buckets, np.float32), 1.0, sure)
     random = np.random.default_rng(seed)
-    rows = [rows[i] for i in random.permutation(len(rows))]
-    learnt, kept_back = rows[len(rows) // 4:], rows[:len(rows) // 4]
-    telling = class_contrast([b for (b, _), _ in learnt], np.array([y for _, y in learnt]), 2 * buckets) >= least_contrast
-    telling[buckets + SAME_WORD] = True
-    pick = lambda found, shares: (found[telling[found]], shares[telling[found]])
-    seen, bias = np.full(2 * buckets, 1e-4), 0.0
+    used, places = np.unique(np.concatenate([b for b, _ in bags]), return_inverse=True)
+    ends = np.cumsum([len(b) for b, _ in bags])
+    rows = [(places[end - len(shares):end], shares, y) for end, (_, shares), y in zip(ends, bags, labels)]
+    learnt, kept_back = ([r for r, s in zip(rows, spare) if s == held] for held in (False, True))
+    weights, seen, bias = np.zeros(len(used)), np.full(len(used), 1e-4), 0.0
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for i in random.permutation(len(learnt)):
-            (found, shares), y = learnt[i]
-            found, shares = pick(found, shares)
+            found, shares, y = learnt[i]
             error = 1 / (1 + np.exp(-np.clip(shares @ weights[found] * 10 + bias, -30, 30))) - y
             slope = error * shares * 10
             seen[found] += slope ** 2
             weights[found] -= step * slope / np.sqrt(seen[found])
             bias -= 0.1 * step * error
-    slope, offset = _calibrate(np.array([s @ weights[f] for (f, s), _ in kept_back]),
-                               np.array([y for _, y in kept_back]), np.array(class_sizes, float), 10.0, bias)
-    return QualityModel(weights[:buckets], weights[buckets:], slope, offset)
+    slope, offset = _calibrate(np.array([s @ weights[f] for f, s, _ in kept_back]),
+                               np.array([y for *_, y in kept_back]), np.array(class_sizes, float), 10.0, bias)
+    full = np.zeros(2 * buckets, np.float32)
+    full[used] = weights
+    return QualityModel(full[:buckets], full[buckets:], slope, offset)
 
 
 def _calibrate(raw: np.ndarray, labels: np.ndarray, class_sizes: np.ndarray, slope: float, offset: float,
@@ -180,7 +195,8 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, per_class: int = 2000) ->
     """A model trained on up to ``per_class`` labelled documents of each class."""
     sizes = {r["quality"]: r["n"] for r in labels.where("quality in (0, 1)").groupBy("quality")
              .agg(F.count(F.lit(1)).alias("n")).collect()}
-    return train(*labelled_sample(docs, labels, "quality", per_class), (sizes.get(0, 0), sizes.get(1, 0)))
+    rows = labelled_bags(docs, labels, "quality", per_class, bags_of_ngrams, LEAST_CONTRAST, spare=4, always=(BUCKETS + SAME_WORD,))
+    return fit(*rows, (sizes.get(0, 0), sizes.get(1, 0)))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ from creditlens.llm.ngrams import PerWord
 # All characters with the Unicode property White_Space.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word with the white space before it. Letters and digits end where an ASCII symbol other
-# than an apostrophe follows.
-PIECE = re.compile(rf"[{SPACE}]*[^\W_]++(?=[{SPACE}!-&(-/:-@\[-`{{-~]|\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# than an apostrophe follows, but not after the one letter whose lower case ends in a combining
+# mark, as tokenizers join marks and symbols.
+PIECE = re.compile(rf"[{SPACE}]*[^\W_]++(?<!\u0130)(?=[{SPACE}!-&(-/:-@\[-`{{-~]|\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 # How byte-level tokenizers write bytes as characters: those that Latin-1 shows stand for
 # themselves, the others for the characters from 256 on.

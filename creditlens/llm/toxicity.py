@@ -12,7 +12,7 @@ word. Scoring computes that number once per distinct word and task.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm.ngrams import PerWord, character_ngrams, class_contrast, labelled_sample, mean_weights
+from creditlens.llm.ngrams import Bag, PerWord, character_ngrams, labelled_bags, mean_weights, telling_bags
 from creditlens.llm.text import read_table
 
-SIZES = (3, 4, 5)
+SIZES, BUCKETS = (3, 4, 5), 1 << 20
+LEAST_CONTRAST = 5.0  # standard errors by which a bucket's shares must differ between the classes
 PADDING = 10  # words with a zero vector added to each text, so that short ones do not score by one word
 
 
@@ -41,48 +42,66 @@ class SubwordModel:
         return mean_weights(self.logits, SIZES)
 
 
-def _bag(words: list[bytes], buckets_of: PerWord) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct buckets of a document and their shares in its mean vector."""
-    counts = Counter(words)
-    parts = [buckets_of[w] for w in counts]
-    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    shares = np.repeat(np.fromiter(counts.values(), np.float64, len(parts)) / sizes, sizes)
-    buckets, place = np.unique(np.concatenate(parts), return_inverse=True)
-    return buckets, np.bincount(place, shares) / (len(words) + PADDING)
+def bags_of_subwords(buckets: int = BUCKETS) -> Callable[[bytes], Bag | None]:
+    """A function that gives a text's distinct buckets and their shares in its mean vector, or None
+    if it has no words."""
+    buckets_of = PerWord(lambda w: np.array(character_ngrams(w, SIZES, buckets)), 100_000)
 
+    def bag(text: bytes) -> Bag | None:
+        if not (words := text.lower().split()):
+            return None
+        counts = Counter(words)
+        parts = [buckets_of[w] for w in counts]
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        shares = np.repeat(np.fromiter(counts.values(), np.float64, len(parts)) / sizes, sizes)
+        found, place = np.unique(np.concatenate(parts), return_inverse=True)
+        return found, np.bincount(place, shares) / (len(words) + PADDING)
 
-def train(texts: list[bytes], labels: np.ndarray, buckets: int = 1 << 20, width: int = 4, epochs: int = 10,
-          rate: float = 0.3, scale: float = 100.0, least_contrast: float = 5.0, seed: int = 0) -> SubwordModel:
+    return bag
+
+
+def train(texts: list[bytes], labels: np.ndarray, buckets: int = BUCKETS) -> SubwordModel:
+    """A model of a few texts at hand; see ``fit``."""
+    bag = bags_of_subwords(buckets)
+    bags = [(b, int(y)) for b, y in zip(map(bag, texts), labels) if b]
+    labels = np.array([y for _, y in bags])
+    return fit(telling_bags([b for b, _ in bags], labels, buckets, LEAST_CONTRAST), labels, buckets)
+
+
+def fit(bags: list[Bag], labels: np.ndarray, buckets: int = BUCKETS, width: int = 4, epochs: int = 10, rate: float = 0.3,
+        scale: float = 100.0, seed: int = 0) -> SubwordModel:
     """Train the subword vectors and the softmax jointly by stochastic gradient descent with
     per-bucket step sizes.
 
-    Buckets found about as often in both classes (see ``class_contrast``) keep a zero vector, so
-    that no document is learnt by heart. ``scale`` stretches document vectors, which are small
-    means. If a class has no documents, the model says 0.5 for every text with words.
+    Only buckets that occur in ``bags`` get a vector; those found about as often in both classes
+    should be left out before, so that no document is learnt by heart. ``scale`` stretches document
+    vectors, which are small means. If a class has no documents, the model says 0.5 for every text
+    with words.
     """
-    buckets_of = PerWord(lambda w: np.array(character_ngrams(w, SIZES, buckets)))
-    bags = [(_bag(words, buckets_of), int(y)) for t, y in zip(texts, labels) if (words := t.lower().split())]
-    if len({y for _, y in bags}) < 2:
-        return SubwordModel(np.zeros(buckets), 0.0)
-    telling = class_contrast([b for (b, _), _ in bags], np.array([y for _, y in bags]), buckets) >= least_contrast
-    bags = [((b[telling[b]], share[telling[b]] * scale), y) for (b, share), y in bags]
+    if len(set(labels.tolist())) < 2:
+        return SubwordModel(np.zeros(buckets, np.float32), 0.0)
+    used, places = np.unique(np.concatenate([b for b, _ in bags]), return_inverse=True)
+    ends = np.cumsum([len(b) for b, _ in bags])
+    bags = [(places[end - len(share):end], share * scale) for end, (_, share) in zip(ends, bags)]
     random = np.random.default_rng(seed)
-    vectors, seen = np.zeros((buckets, width)), np.full(buckets, 1e-3)
+    vectors, seen = np.zeros((len(used), width)), np.full(len(used), 1e-3)
     softmax, bias = random.normal(0, 1 / np.sqrt(width), (2, width)), np.zeros(2)
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for i in random.permutation(len(bags)):
-            (where, share), y = bags[i]
+            where, share = bags[i]
             mean = share @ vectors[where]
             z = softmax @ mean + bias
             p = np.exp(z - z.max())
-            error = p / p.sum() - np.eye(2)[y]
+            error = p / p.sum() - np.eye(2)[int(labels[i])]
             pull = error @ softmax
             seen[where] += share ** 2 * (pull @ pull)
             vectors[where] -= step * np.outer(share / np.sqrt(seen[where]), pull)
             softmax -= 0.1 * step * np.outer(error, mean)
             bias -= 0.1 * step * error
-    return SubwordModel(scale * (vectors @ (softmax[1] - softmax[0])), float(bias[1] - bias[0]))
+    logits = np.zeros(buckets, np.float32)
+    logits[used] = scale * (vectors @ (softmax[1] - softmax[0]))
+    return SubwordModel(logits, float(bias[1] - bias[0]))
 
 
 def _scores(texts: pa.Array, model: SubwordModel) -> np.ndarray:
@@ -118,7 +137,8 @@ def held_out(doc_id) -> F.col:
 def fit_on_labels(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> SubwordModel:
     """A model trained on up to ``per_class`` labelled documents of each class outside the
     held-out fifth."""
-    return train(*labelled_sample(docs, labels, "toxic", per_class, ~held_out(F.col("doc_id"))))
+    bags, labels, _ = labelled_bags(docs, labels, "toxic", per_class, bags_of_subwords, LEAST_CONTRAST, ~held_out(F.col("doc_id")))
+    return fit(bags, labels)
 
 
 def drop_toxic(docs: DataFrame, model: SubwordModel, threshold: float = 0.5) -> DataFrame:

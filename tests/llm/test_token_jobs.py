@@ -1,6 +1,7 @@
 """Token files and packing against the tokenizer run on whole texts."""
 
 import os
+import random
 from zlib import crc32
 
 import numpy as np
@@ -21,6 +22,15 @@ def whole(rows, name, end):
     return [(r.doc_id, np.array(tokenizer.encode(r.text or "", add_special_tokens=False).ids + [end], "<u4")) for r in rows]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_word_by_word_encoding_equals_that_of_whole_texts(name):
+    """Made-up strings with letters whose lower case has another length, marks and symbols."""
+    drawn, encoder = random.Random(3), TextEncoder(tokenizer_file(name))
+    letters = "abİIiẞßŉǰΰﬁAÅé12'’.,!?-_ \n\t\u2003\u0301\u0307中😀ΣςĿǅ½²"
+    for text in ["ANKARA BELEDİYESİ, 2024", *("".join(drawn.choice(letters) for _ in range(drawn.randint(1, 12))) for _ in range(20_000))]:
+        assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_planes_round_trip_and_read_single_blocks():
     ids = np.random.default_rng(0).integers(0, 2**32, 3 * BLOCK_IDS + 5, dtype=np.uint32)
     planes, ends = pack_ids(ids)
