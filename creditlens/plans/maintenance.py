@@ -26,6 +26,7 @@ def backfill_days(spark: SparkSession, target: str, days: list, catalogued: Data
     """Rebuilds the given days of the report table at ``target`` from every source covering
     them (catalogued rows and all delivered files, late and redelivered ones included) and
     replaces exactly those day folders. Returns the rebuilt days' rows. Idempotent."""
+    report_table.finish_replacements(spark, target)
     keep = F.col("date").isin(days)
     rebuilt = catalogued.where(keep).unionByName(ingest_report_files(delivered_lines).where(keep))
     report_table.replace_days(spark, target, rebuilt, new_work_dir(spark, "backfill-stage"), days=days)
@@ -53,6 +54,7 @@ WHERE date IN (SELECT date FROM ingested WHERE date IS NOT NULL)"""
 def upsert_rows(spark: SparkSession, target: str, new_rows: DataFrame) -> None:
     """Merges ``new_rows`` into the current-row table at ``target`` by (day, user, client,
     profile), rewriting only the days present in ``new_rows``."""
+    report_table.finish_replacements(spark, target)
     if not report_table.exists(spark, target):
         report_table.write_table(current_rows(new_rows), target)
         return

@@ -45,15 +45,19 @@ def file_headers(lines: DataFrame) -> DataFrame:
     # One header per path, even if a batch holds the same path twice (the latest delivery wins).
     first_lines = (lines.where(F.col("line_no") == 1)
                    .groupBy("file_path").agg(F.max_by(header, F.struct("delivered_at", header)).alias("header")))
-    return first_lines.withColumn(
-        "columns", F.transform(F.split("header", ",", -1), lambda x: F.lower(F.trim(x))))
+    return with_field_names(first_lines)
 
 
-def _with_headers(lines: DataFrame) -> DataFrame:
+def with_field_names(headers: DataFrame) -> DataFrame:
+    """``headers`` with ``columns``, the field names in each ``header``."""
+    return headers.withColumn("columns", F.transform(F.split("header", ",", -1), lambda x: F.lower(F.trim(x))))
+
+
+def _with_headers(lines: DataFrame, headers: DataFrame | None) -> DataFrame:
     from creditlens.sources.join import join_dimension
 
     data = lines.where(F.col("line_no") > 1)
-    headers = file_headers(lines).withColumnRenamed("file_path", "_hdr_path")
+    headers = (file_headers(lines) if headers is None else headers).select(F.col("file_path").alias("_hdr_path"), "columns")
     return join_dimension(data, headers, data["file_path"] == headers["_hdr_path"], "left",
                           max_rows=MAX_BROADCAST_FILES).drop("_hdr_path")
 
@@ -65,16 +69,17 @@ def _unquote(field: Column) -> Column:
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every data line (``line_no > 1``) with its fields bound by header name and a
-    ``reason`` (NULL for a valid line, else blank, field_count or bad_date).
+    ``reason`` (NULL for a valid line, else blank, field_count or bad_date). ``headers``, as
+    ``file_headers`` gives them, are those of ``lines`` unless given.
 
     The work is split over successive projections (line text, then fields, then raw values,
     then unquoted values) so that each intermediate is computed once per line rather than
     once per output column.
     """
     base = ["file_path", "line_no", "line", "delivered_at"]
-    rows = _with_headers(lines).select(*base, "columns", _strip_cr(F.col("line")).alias("_text"))
+    rows = _with_headers(lines, headers).select(*base, "columns", _strip_cr(F.col("line")).alias("_text"))
     rows = rows.select(*base, "columns", F.trim("_text").alias("_trimmed"),
                        F.split("_text", ",", -1).alias("_fields"))
     positions = {c: F.array_position(F.col("columns"), F.lit(c)).cast("int") for c in REPORT_COLUMNS}
