@@ -141,3 +141,10 @@ def session_table_reports(spark: SparkSession, database: str, directory: DataFra
     one named ``table``, else the database's first by name."""
     raw = spark.table(catalog.resolve_session_table(spark, database, table))
     return refresh_reports(spark, clean_usage_reports(raw), directory, output, as_of)
+
+
+def csv_folder_reports(spark: SparkSession, root: str, directory: DataFrame, output: str, account: str | None = None,
+                       region: str | None = None, as_of=None) -> DataFrame:
+    """Refreshes the dashboard's reports straight from a folder of daily CSV files, all of them or
+    those of one account or region."""
+    return refresh_reports(spark, clean_usage_reports(tables.read_usage_csv(spark, root, account, region)), directory, output, as_of)

@@ -14,7 +14,8 @@ Readers select columns explicitly, so Parquet scans read only what a job needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The eleven report columns, in the order of the delivered CSV header.
@@ -95,23 +96,38 @@ def plan_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "plan_tiers")
 
 
+def _without_scheme(path: Column | str) -> Column:
+    """A path as its store knows it: no scheme and authority, no percent escapes."""
+    path = F.lit(path) if isinstance(path, str) else F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+
+
 def read_usage_csv(spark: SparkSession, root: str, account: str | None = None,
                    region: str | None = None) -> DataFrame:
-    """Every daily report CSV under ``root`` (optionally one account and region) as raw rows.
+    """Every daily report CSV under ``root`` as raw rows: the eleven report columns, ``account``
+    and ``region`` from the file's path, ``source_file`` and ``ingested_at``.
+
+    Values are text as delivered, with quotes, case and outer spaces; empty ones are NULL.
+    ``account`` and ``region``, each usable alone, keep only files of exactly that account or
+    region (``{folder}/{account}/{folder}/{region}/...`` below ``root``); other files are not read.
 
     Files are read with the explicit all-text schema (no inference pass), any folder nesting,
     and header checking on: a file whose header does not match the eleven columns in order
     fails the read instead of having its values silently shifted (such files go through the
-    header-binding parser of :mod:`creditlens.sources.report_files`). ``source_file`` is the
-    path each row came from.
+    header-binding parser of :mod:`creditlens.sources.report_files`).
     """
-    path = root.rstrip("/")
-    if account or region:
-        path += f"/{account or '*'}/user_report/{region or '*'}"
-    from pyspark.sql import functions as F
-
-    return (spark.read.schema(RAW_REPORT_SCHEMA)
-            .option("header", True).option("enforceSchema", False).option("recursiveFileLookup", True)
-            .csv(path)
-            .select(*REPORT_COLUMNS, F.col("_metadata.file_path").alias("source_file"),
-                    F.col("_metadata.file_modification_time").alias("ingested_at")))
+    below = F.substr(_without_scheme(F.col("_metadata.file_path")), F.length(_without_scheme(root.rstrip("/"))) + F.lit(2))
+    folders = F.split(F.regexp_replace(below, "[^/]*$", ""), "/")
+
+    def folder(place: int) -> Column:
+        return F.nullif(F.get(folders, F.lit(place)), F.lit(""))
+
+    files = (spark.read.schema(RAW_REPORT_SCHEMA)
+             .options(header=True, enforceSchema=False, recursiveFileLookup=True, escape='"', maxCharsPerColumn=-1)
+             .csv(root))
+    for place, value in ((1, account), (3, region)):
+        if value is not None:
+            files = files.where(folder(place) == value)
+    return files.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in REPORT_COLUMNS],
+                        folder(1).alias("account"), folder(3).alias("region"), F.col("_metadata.file_path").alias("source_file"),
+                        F.col("_metadata.file_modification_time").alias("ingested_at"))
