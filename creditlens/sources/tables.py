@@ -109,7 +109,8 @@ def read_usage_csv(spark: SparkSession, root: str, account: str | None = None,
 
     Values are text as delivered, with quotes, case and outer spaces; empty ones are NULL.
     ``account`` and ``region``, each usable alone, keep only files of exactly that account or
-    region (``{folder}/{account}/{folder}/{region}/...`` below ``root``); other files are not read.
+    region; other files are not read. Below ``root``, a file lies in
+    ``logs/{account}/user_report/{region}/...``, or ``root`` is that first folder itself.
 
     Files are read with the explicit all-text schema (no inference pass), any folder nesting,
     and header checking on: a file whose header does not match the eleven columns in order
@@ -119,15 +120,17 @@ def read_usage_csv(spark: SparkSession, root: str, account: str | None = None,
     below = F.substr(_without_scheme(F.col("_metadata.file_path")), F.length(_without_scheme(root.rstrip("/"))) + F.lit(2))
     folders = F.split(F.regexp_replace(below, "[^/]*$", ""), "/")
 
+    above = F.when(F.get(folders, F.lit(1)) == "user_report", 0).otherwise(1)
+
     def folder(place: int) -> Column:
-        return F.nullif(F.get(folders, F.lit(place)), F.lit(""))
+        return F.nullif(F.get(folders, above + place), F.lit(""))
 
     files = (spark.read.schema(RAW_REPORT_SCHEMA)
              .options(header=True, enforceSchema=False, recursiveFileLookup=True, escape='"', maxCharsPerColumn=-1)
              .csv(root))
-    for place, value in ((1, account), (3, region)):
+    for place, value in ((0, account), (2, region)):
         if value is not None:
             files = files.where(folder(place) == value)
     return files.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in REPORT_COLUMNS],
-                        folder(1).alias("account"), folder(3).alias("region"), F.col("_metadata.file_path").alias("source_file"),
+                        folder(0).alias("account"), folder(2).alias("region"), F.col("_metadata.file_path").alias("source_file"),
                         F.col("_metadata.file_modification_time").alias("ingested_at"))
