@@ -10,12 +10,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from creditlens.operators import activity, credits, engagement, usage
+from creditlens.operators import activity, credits, daily_usage, engagement, usage
 from creditlens.operators.clean import clean_usage_reports
 from creditlens.session import new_work_dir
 from creditlens.sources import catalog, report_table, tables
 from creditlens.sources.export import export_report
 from creditlens.sources.report_files import ingest_report_files
+from creditlens.sources.usage_days import refresh_usage_days
 from creditlens.streaming import ingest
 
 SNAPSHOT_SCHEMA = T.StructType([
@@ -98,8 +99,11 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str, output: str | None =
     return _write_dashboard(spark, clean, tables.user_directory(spark, data_dir), as_of, output)
 
 
-def _write_dashboard(spark: SparkSession, clean: DataFrame, directory: DataFrame, as_of, output: str) -> DataFrame:
+def _write_dashboard(spark: SparkSession, clean: DataFrame, directory: DataFrame, as_of, output: str,
+                     ready: dict[str, DataFrame] | None = None) -> DataFrame:
+    """``ready`` has reports that need not be computed from the rows."""
     reports, cached = dashboard_reports(clean, directory, as_of)
+    reports |= {name: lambda report=report: report for name, report in (ready or {}).items()}
     try:
         return write_reports(spark, reports, output)
     finally:
@@ -130,9 +134,14 @@ def refresh_reports(spark: SparkSession, clean: DataFrame, directory: DataFrame,
 def daily_refresh(spark: SparkSession, landing: str, table: str, checkpoint: str, directory: DataFrame, output: str,
                   fmt: str = ingest.LINES, max_files_per_trigger: int = 64, as_of=None) -> DataFrame:
     """The daily run: takes newly landed report files into the stored table at ``table``, each
-    exactly once, then refreshes the dashboard's reports from that table."""
+    exactly once, then refreshes the dashboard's reports from that table.
+
+    Overall, client, tier and daily figures, which it also returns, come from the daily usage kept
+    beside the table, so that only changed days are read for them."""
     stored = ingest.incremental_ingest(spark, landing, table, checkpoint, fmt, max_files_per_trigger)
-    return refresh_reports(spark, stored, directory, output, as_of)
+    days = refresh_usage_days(spark, table)
+    _write_dashboard(spark, stored, directory, as_of, output, daily_usage.usage_reports(days))
+    return daily_usage.usage_summary(days)
 
 
 def session_table_reports(spark: SparkSession, database: str, directory: DataFrame, output: str, table: str | None = None,

@@ -36,6 +36,7 @@ REDO_SCHEMA = "redo_id string, staged string, emptied array<string>, done boolea
 TARGET_FILE_BYTES = 128 << 20
 
 PARTITION_COLUMN = "date"
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder value for rows without a day
 
 
 def read_table(spark: SparkSession, path: str, schema=CLEAN_REPORT_SCHEMA) -> DataFrame:
@@ -82,8 +83,8 @@ def replace_days(spark: SparkSession, path: str, rows: DataFrame, staging: str,
     which may have none left; other days keep their files. ``staging`` must be a new folder on
     shared storage."""
     rows.select(*schema.fieldNames()).write.parquet(staging)
-    emptied = set(map(str, days or [])) - set(map(str, days_of(spark.read.parquet(staging)))) if days else set()
-    _replace_from(spark, path, staging, sorted(emptied))
+    emptied = set(days) - set(days_of(spark.read.parquet(staging))) if days else set()
+    _replace_from(spark, path, staging, sorted(NO_DAY if day is None else str(day) for day in emptied))
 
 
 def _replace_from(spark: SparkSession, path: str, staging: str, emptied: list[str]) -> None:

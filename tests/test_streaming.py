@@ -140,24 +140,53 @@ def test_running_aggregates_equal_batch_results(spark, work_dir):
                 assert abs(r.active_users_est - exact[r.date]) <= max(5, 0.05 * exact[r.date])
 
 
-def test_compaction_keeps_results_across_runs(spark, work_dir):
-    seed = clean_usage_reports(raw_rows(spark))
-    landing, state, ckpt = (os.path.join(work_dir, n) for n in ("landing", "state", "ckpt"))
-    aggregates.seed_aggregate("user_totals", seed, state)
-    _land(spark, landing, WAVE1)
-    aggregates.run_aggregate(spark, "user_totals", landing, state, ckpt)
-    _land(spark, landing, WAVE2)
-    # New batches stay uncompacted here: the result must combine the snapshot with them.
-    result = aggregates.run_aggregate(spark, "user_totals", landing, state, ckpt, compact=False)
-    union = seed.unionByName(ingest_report_files(spark.createDataFrame(WAVE1, REPORT_LINES_SCHEMA))) \
-        .unionByName(ingest_report_files(spark.createDataFrame(WAVE2, REPORT_LINES_SCHEMA)))
-    expected = union.groupBy("userid").agg(
-        F.coalesce(F.sum("total_messages"), F.lit(0)).cast("long"),
-        F.coalesce(F.sum("chat_conversations"), F.lit(0)).cast("long"),
-        F.coalesce(F.sum("credits_used"), F.lit(0.0)), F.max("date")).collect()
-    assert_same_rows(result.collect(), expected)
-    assert aggregates.compact_aggregate(spark, "user_totals", state) == 1
-    assert_same_rows(aggregates.read_user_totals(spark, state).collect(), expected)
+def _user_rows(spark, state):
+    return {r.userid: tuple(r)[1:] for r in aggregates.read_aggregate(spark, "user_totals", state).collect()}
+
+
+def test_user_table_after_each_batch_and_a_replay(spark, work_dir):
+    state = os.path.join(work_dir, "state")
+    first, second = (ingest_report_files(spark.createDataFrame(w, REPORT_LINES_SCHEMA)) for w in (WAVE1, WAVE2))
+    day = dt.date
+    aggregates.merge_batch("user_totals", first, state, "s", 0)
+    after_first = {"a": (8, 2, 3.0, day(2024, 4, 2)), "b": (4, 1, 1.5, day(2024, 4, 1))}
+    assert _user_rows(spark, state) == after_first
+    aggregates.merge_batch("user_totals", first, state, "s", 0)  # the stream delivers the batch again
+    assert _user_rows(spark, state) == after_first
+    aggregates.merge_batch("user_totals", second, state, "s", 1)
+    assert _user_rows(spark, state) == {"a": (11, 3, 4.5, day(2024, 4, 2)), "b": (8, 2, 3.0, day(2024, 4, 1)),
+                                        "c": (7, 1, 1.5, day(2024, 3, 1))}
+
+
+def test_user_table_after_a_batch_that_stopped_before_its_commit(spark, work_dir, monkeypatch):
+    state = os.path.join(work_dir, "state")
+    first, second = (ingest_report_files(spark.createDataFrame(w, REPORT_LINES_SCHEMA)) for w in (WAVE1, WAVE2))
+    aggregates.merge_batch("user_totals", first, state, "s", 0)
+    before = _user_rows(spark, state)
+    with monkeypatch.context() as patched:
+        patched.setattr(aggregates, "_commit", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            aggregates.merge_batch("user_totals", second, state, "s", 1)
+    assert _user_rows(spark, state) == before
+    aggregates.merge_batch("user_totals", second, state, "s", 1)
+    assert _user_rows(spark, state)["a"] == (11, 3, 4.5, dt.date(2024, 4, 2))
+
+
+def test_a_batch_rewrites_only_the_parts_of_its_keys(spark, work_dir):
+    state = os.path.join(work_dir, "state")
+    aggregates.seed_aggregate("daily_activity", clean_usage_reports(raw_rows(spark)), state)
+    old = clean_usage_reports(raw_rows(spark, ["2019-05-01,zed,IDE,1,1,2,Pro,false,0,1000,p1"]))
+    aggregates.merge_batch("daily_activity", old, state, "s", 0)
+    written = spark.read.parquet(f"{state}/table").select("part", "batch_id").distinct().collect()
+    assert {tuple(r) for r in written} == {(2024, -1), (2019, 0)}
+
+
+def test_an_aggregate_without_rows_is_empty(spark, work_dir):
+    nothing = clean_usage_reports(raw_rows(spark)).where("false")
+    for kind in aggregates.AGGREGATES:
+        state = os.path.join(work_dir, kind)
+        aggregates.seed_aggregate(kind, nothing, state)
+        assert aggregates.read_aggregate(spark, kind, state).collect() == []
 
 
 def test_aggregate_state_refuses_a_second_checkpoint(spark, work_dir):
