@@ -2,13 +2,14 @@
 
 A fingerprint holds, for each of 64 bits, whether most hashes of the text's word shingles have
 it. Two documents are linked if their fingerprints differ in few bits. Links are found by
-multi-index hashing: the fingerprint is cut into segments, and the fingerprint is entered under
-every value that a segment takes within a small Hamming ball, the other segments unchanged.
-Fingerprints that meet under a value are linked after comparing all their bits.
-
-Keeping the other segments in the key bounds the number of different fingerprints under one
-value by the size of the ball. A key of one segment alone would bring together all fingerprints
-of a large group of near copies, and pairs among them grow with the square of the group.
+multi-index hashing: the fingerprint is cut into segments, and there is a table for each of them
+that lists fingerprints by the segment's value. Fingerprints that differ in few bits differ in even
+fewer within one of the segments. So each one is looked up, segment by segment, under the values in
+a small Hamming ball around its own, and all bits of what is found there are compared.
+
+The fingerprints of a large group of near copies share their segments, and pairs among them grow
+with the square of the group. A value with many fingerprints is therefore not compared pair by
+pair: those that meet there are linked through keys of all 64 bits, of which each has few neighbours.
 """
 
 from __future__ import annotations
@@ -62,22 +63,59 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return rows.mapInArrow(of_batches, ", ".join(["doc_id long, bits long", *(f"{c} string" for c in kept)]))
 
 
-def segment_balls(segments: int, radius: int) -> list[int]:
-    """Bit masks, as signed longs, that turn a fingerprint into all keys it is entered under."""
-    width = 64 // segments
-    flips = [s * width + i for s in range(segments) for i in range(width)]
-    masks = {0} | {sum(1 << b for b in c) for r in range(1, radius + 1) for c in combinations(flips, r)}
-    return sorted(m - (1 << 64) if m >> 63 else m for m in masks)
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def ball(bits: range, radius: int) -> list[int]:
+    """Masks, as signed longs, that flip up to ``radius`` of the given bits."""
+    return [_signed(sum(1 << b for b in flipped)) for r in range(radius + 1) for flipped in combinations(bits, r)]
+
 
+def segment_balls(max_bits: int, segments: int) -> dict[int, list[int]]:
+    """The Hamming ball to look up in each segment, which is given as the mask of its bits.
 
-def near_links(prints: DataFrame, max_bits: int = 2, segments: int = 4) -> DataFrame:
+    If two fingerprints lie outside of every ball, they differ in at least ``radius + 1`` bits of
+    each segment. The radii are the smallest for which that makes more than ``max_bits``.
+    """
+    segments = min(segments, max_bits + 1)
+    radius, wider = divmod(max_bits + 1 - segments, segments)
+    cuts = [range(64 * s // segments, 64 * (s + 1) // segments) for s in range(segments)]
+    return {_signed(sum(1 << b for b in bits)): ball(bits, radius + (s < wider)) for s, bits in enumerate(cuts)}
+
+
+def near_links(prints: DataFrame, max_bits: int = 2, segments: int = 2, crowd: int = 64) -> DataFrame:
     """Links ``a``, ``b`` between different fingerprints (column ``bits``, no value twice) that
     connect all those differing in at most ``max_bits`` bits, and no others.
 
-    Two such fingerprints meet under a key that lies at most half the distance, rounded up, from
-    both. Under each key, all are linked to the smallest one within the distance.
+    Segment values that more than ``crowd`` fingerprints have are left to ``crowded_links``.
+    """
+    balls = segment_balls(max_bits, segments)
+    key = ["segment", "value"]
+    looked_up = F.inline(F.array(*[F.struct(F.lit(s).alias("segment"), F.lit(m).alias("flipped")) for s, masks in balls.items() for m in masks]))
+    # Of two values that differ in one bit, only the one that has the bit looks up the other.
+    probes = prints.select("bits", looked_up) \
+        .where((F.bit_count("flipped") != 1) | (F.col("bits").bitwiseAND(F.col("flipped")) != 0)) \
+        .select("bits", "segment", F.col("bits").bitwiseAND(F.col("segment")).bitwiseXOR(F.col("flipped")).alias("value"))
+    table = prints.select("bits", F.explode(F.array(*map(F.lit, balls))).alias("segment")) \
+        .select("bits", "segment", F.col("bits").bitwiseAND(F.col("segment")).alias("value"))
+    sizes = table.groupBy(*key).agg(F.count(F.lit(1)).alias("size"))
+    listed = table.join(sizes.where(F.col("size") <= crowd), key).groupBy(*key).agg(F.collect_list("bits").alias("found"))
+    crowded = sizes.where(F.col("size") > crowd).select(*key, F.lit(None).cast("array<long>").alias("found"))
+    near = F.bit_count(F.col("bits").bitwiseXOR(F.col("other"))).between(1, max_bits)
+    met = written(probes.join(listed.union(crowded), key).select("bits", F.explode_outer("found").alias("other"))
+                  .where(near | F.col("other").isNull()), "near-fingerprints")
+    links = met.where("other is not null").select(F.col("bits").alias("a"), F.col("other").alias("b"))
+    return links.union(crowded_links(met.where("other is null").select("bits").distinct(), max_bits))
+
+
+def crowded_links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """The same links for fingerprints that share most of their bits.
+
+    Each one is entered under all keys in a ball around the whole fingerprint, so that two of them
+    meet under a key halfway between them, and no key has more fingerprints than the ball has keys.
     """
-    keys = F.explode(F.array(*[F.lit(m) for m in segment_balls(segments, (max_bits + 1) // 2)]))
+    keys = F.explode(F.array(*map(F.lit, ball(range(64), (max_bits + 1) // 2))))
     entries = prints.select("bits", keys.alias("mask")) \
         .select("bits", F.col("bits").bitwiseXOR(F.col("mask")).alias("key"))
     same_key = Window.partitionBy("key")

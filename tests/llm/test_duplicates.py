@@ -1,6 +1,7 @@
 """Exact and near duplicates against brute force."""
 
 import os
+import random
 import string
 from collections import Counter, defaultdict
 from hashlib import sha256
@@ -89,6 +90,23 @@ def test_links_among_close_fingerprints(spark):
     assert found.select("root").distinct().count() == sum(n > 1 for n in Counter(want.values()).values())
 
 
+@pytest.mark.parametrize("max_bits, segments, crowd", [(0, 2, 64), (1, 2, 2), (2, 2, 64), (2, 2, 3), (2, 3, 64), (3, 2, 64), (4, 2, 5)])
+def test_links_join_all_close_fingerprints_and_no_others(spark, max_bits, segments, crowd):
+    """Random fingerprints with neighbours up to five bits away, in any segment."""
+    draw = random.Random(max_bits * 100 + segments)
+    prints = {0, 2**64 - 1}
+    for _ in range(60):
+        start = draw.getrandbits(64)
+        prints |= {start, *(start ^ sum(1 << b for b in draw.sample(range(64), n)) for n in range(1, 6))}
+    signed = {p: p - (1 << 64) if p >> 63 else p for p in prints}
+    links = near_links(spark.createDataFrame([(p,) for p in signed.values()], "bits long"), max_bits, segments, crowd)
+    pairs = {(a % 2**64, b % 2**64) for a, b in links.collect()}
+    assert all(0 < (a ^ b).bit_count() <= max_bits for a, b in pairs)
+    want = components(prints, lambda a, b: (a ^ b).bit_count() <= max_bits)
+    got = components(prints, lambda a, b: (a, b) in pairs)
+    assert len({(want[p], got[p]) for p in prints}) == len(set(want.values())) == len(set(got.values()))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(300).selectExpr("id as a", "id + 1 as b").union(spark.range(1000, 1010).selectExpr("id", "1000L"))
     found = connected_components(links)
