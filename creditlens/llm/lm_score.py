@@ -66,51 +66,72 @@ def _pair_buckets(pairs: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``target`` of ``docs`` in rows of about a million words, each text
-    as numbers of the chunk's own word list."""
+    """``doc_id`` and ``text`` of ``docs`` in rows of about a million words, each text as numbers of
+    the chunk's own word list. No text is marked as the target's yet."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = 0
 
         def chunk() -> pa.RecordBatch:
             lengths = np.array([len(t) for t in tokens])
-            row = ((TaskContext.get().partitionId() << 32) + made, int(lengths.sum()), ids, pack(lengths), pack(np.array(target)),
+            row = ((TaskContext.get().partitionId() << 32) + made, int(lengths.sum()), ids, pack(lengths), None,
                    pack(np.concatenate(tokens)), squeeze(b" ".join(place)))
             return to_table([row], CHUNKS).to_batches()[0]
 
-        def nothing() -> tuple[list, list, list, defaultdict, int]:
+        def nothing() -> tuple[list, list, defaultdict, int]:
             place = defaultdict()
             place.default_factory = place.__len__
-            return [], [], [], place, 0
+            return [], [], place, 0
 
-        ids, target, tokens, place, held = nothing()
+        ids, tokens, place, held = nothing()
         for batch in batches:
-            for doc_id, text, in_target in zip(batch.column(0), batch.column(1).cast(pa.binary()), batch.column(2)):
+            for doc_id, text in zip(batch.column(0), batch.column(1).cast(pa.binary())):
                 words = (text.as_py() or b"").lower().split()
                 ids.append(doc_id.as_py())
-                target.append(in_target.as_py())
                 tokens.append(np.fromiter(map(place.__getitem__, words), np.int32, len(words)))
                 held += len(words) + 1
                 if held >= CHUNK_WORDS:
                     yield chunk()
                     made += 1
-                    ids, target, tokens, place, held = nothing()
+                    ids, tokens, place, held = nothing()
         if ids:
             yield chunk()
 
-    return written(docs.select(F.col("doc_id").cast("long"), "text", "target").mapInArrow(gather, CHUNKS), "lm-chunks")
+    return written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(gather, CHUNKS), "lm-chunks")
 
 
-def _asked_words(chunks: DataFrame, buckets: int) -> DataFrame:
-    """The words of each chunk with their counts, a row for each bucket."""
+def _marked(chunks: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """``chunks`` with a mark for each text whose id is in ``target_ids``.
+
+    Only ids are joined with ids. A chunk's marks take about a bit per text, so the texts
+    themselves are not shuffled for them."""
+    schema = "chunk long, target binary"
+
+    def mark(texts: pa.Table) -> pa.Table:
+        marks = np.zeros(texts.num_rows, np.int64)
+        marks[texts["place"].to_numpy()] = texts["marked"].to_numpy()
+        return to_table([(texts["chunk"][0].as_py(), pack(marks))], schema)
+
+    wanted = target_ids.select(F.col("doc_id").alias("target_id")).where("target_id is not null").distinct()
+    texts = chunks.select("chunk", F.posexplode("doc_ids").alias("place", "doc_id")) \
+        .join(wanted, F.col("doc_id") == F.col("target_id"), "left") \
+        .select("chunk", "place", F.col("target_id").isNotNull().alias("marked"))
+    marks = written(texts.groupBy("chunk").applyInArrow(mark, schema), "lm-targets")
+    return chunks.drop("target").join(marks, "chunk").select(*chunks.columns)
+
+
+def _asked_words(chunks: DataFrame, buckets: int, counted: bool) -> DataFrame:
+    """The words of each chunk, if ``counted`` with their counts, a row for each bucket."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in chain.from_iterable(map(row_dicts, batches)):
-            words, tokens, lengths = stretch(row["words"]).split(), unpack(row["tokens"]), unpack(row["lengths"])
-            in_target, first = np.repeat(unpack(row["target"]), lengths), np.ones(len(tokens))
-            first[np.cumsum(lengths)[lengths > 0] - 1] = 0  # nothing follows a text's last word
-            counts = np.array([np.bincount(tokens, w, len(words)) for w in (in_target, None, in_target * first, first)]).astype(np.int64)
-            asked = [(bucket, row["chunk"], squeeze(b" ".join(words[i] for i in places)), pack(counts[:, places]))
+            words = stretch(row["words"]).split()
+            if counted:
+                tokens, lengths = unpack(row["tokens"]), unpack(row["lengths"])
+                in_target, first = np.repeat(unpack(row["target"]), lengths), np.ones(len(tokens))
+                first[np.cumsum(lengths)[lengths > 0] - 1] = 0  # nothing follows a text's last word
+                counts = np.array([np.bincount(tokens, w, len(words)) for w in (in_target, None, in_target * first, first)]).astype(np.int64)
+            asked = [(bucket, row["chunk"], squeeze(b" ".join(words[i] for i in places)), pack(counts[:, places]) if counted else None)
                      for bucket, places in dealt(_word_buckets(words, buckets))]
             yield from to_table(asked, ASKED).to_batches()
 
@@ -136,7 +157,7 @@ def _count_words(chunks: DataFrame) -> PairModels:
         return to_table([(asked["bucket"][0].as_py(), squeeze(b" ".join(words[i] for i in kept)), pack(sums[:, kept]), len(kept),
                         [*total.tolist(), *(total - sums[:, kept].sum(axis=1)).tolist()])], schema)
 
-    words = written(_asked_words(chunks, buckets).groupBy("bucket").applyInArrow(merge, schema), "lm-words")
+    words = written(_asked_words(chunks, buckets, True).groupBy("bucket").applyInArrow(merge, schema), "lm-words")
     n, most, *sums = (x or 0 for x in words.agg(F.sum("n"), F.max("n"), *(F.sum(F.col("sums")[i]) for i in range(8))).first())
     return PairModels(words.select("bucket", "keys", "counts"), None, buckets, n + 2, most * buckets + 2, np.array(sums[:4]), np.array(sums[4:]))
 
@@ -167,7 +188,7 @@ def _with_word_counts(chunks: DataFrame, models: PairModels) -> DataFrame:
             rows.append((*(row[c] for c in chunk.schema.names[:-1]), pack(table)))
         return to_table(rows, CHUNKS)
 
-    answers = _asked_words(chunks, buckets).groupBy("bucket").cogroup(models.words.groupBy("bucket")).applyInArrow(answer, ANSWERS)
+    answers = _asked_words(chunks, buckets, False).groupBy("bucket").cogroup(models.words.groupBy("bucket")).applyInArrow(answer, ANSWERS)
     return written(chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(put, CHUNKS), "lm-numbered")
 
 
@@ -255,9 +276,7 @@ def _losses(numbered: DataFrame, models: PairModels) -> DataFrame:
 
 def _train(docs: DataFrame, target_ids: DataFrame) -> tuple[PairModels, DataFrame]:
     """The models, and ``docs`` in chunks with the models' counts of their words."""
-    marked = target_ids.select(F.col("doc_id").alias("target_id")).where("target_id is not null").distinct()
-    chunks = _chunks(docs.join(marked, F.col("doc_id") == F.col("target_id"), "left")
-                     .select("doc_id", "text", F.col("target_id").isNotNull().alias("target")))
+    chunks = _marked(_chunks(docs), target_ids)
     models = _count_words(chunks)
     numbered = _with_word_counts(chunks, models)
     models.pairs = _count_pairs(numbered, models)
@@ -277,8 +296,7 @@ def score(docs: DataFrame, models: PairModels) -> DataFrame:
     Null and empty texts have no words; their losses and score are null. Repeated rows score
     alike; an empty table gives an empty result; other columns are not read.
     """
-    chunks = _chunks(docs.select("doc_id", "text", F.lit(False).alias("target")))
-    return _losses(_with_word_counts(chunks, models), models)
+    return _losses(_with_word_counts(_chunks(docs), models), models)
 
 
 def resemblance_to_good_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from conftest import DATA_ROOT
 from creditlens.llm import lm_score, quality, toxicity
+from creditlens.llm.packed import unpack
 from llm.rows import documents, sentence
 
 
@@ -108,3 +109,13 @@ def test_rare_words_and_pairs_count_in_a_large_corpus(spark):
     word = 4 / (10_000_006 + 5)  # vocabulary: other words, start, common, rare, pair
     first, then = 0.7 * 3 / 103 + 0.3 * word, 0.7 + 0.3 * word
     assert [r.corpus_loss for r in found] == pytest.approx([-(math.log(first) + math.log(then)) / 2] * 3)
+
+
+def test_target_texts_are_marked_without_moving_texts(spark, monkeypatch):
+    given, chunks = [], lm_score._chunks
+    monkeypatch.setattr(lm_score, "_chunks", lambda docs: given.append(docs) or chunks(docs))
+    docs = spark.createDataFrame([(1, "a"), (None, "b"), (1, ""), (2, None), (3, "a b")], "doc_id long, text string").coalesce(1)
+    target = spark.createDataFrame([(3,), (None,), (1,), (3,)], "doc_id long")
+    marked = lm_score._train(docs, target)[1].collect()
+    assert [(r.doc_ids, unpack(r.target).tolist()) for r in marked] == [([1, None, 1, 2, 3], [1, 0, 1, 0, 1])]
+    assert "Exchange" not in given[0]._jdf.queryExecution().executedPlan().toString()
