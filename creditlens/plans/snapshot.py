@@ -155,5 +155,11 @@ def session_table_reports(spark: SparkSession, database: str, directory: DataFra
 def csv_folder_reports(spark: SparkSession, root: str, directory: DataFrame, output: str, account: str | None = None,
                        region: str | None = None, as_of=None) -> DataFrame:
     """Refreshes the dashboard's reports straight from a folder of daily CSV files, all of them or
-    those of one account or region."""
-    return refresh_reports(spark, clean_usage_reports(tables.read_usage_csv(spark, root, account, region)), directory, output, as_of)
+    those of one account or region.
+
+    Some twenty reports read the rows. The files are parsed once and the typed rows kept by column in a
+    working folder, of which each report reads only what it needs."""
+    parsed = clean_usage_reports(tables.read_usage_csv(spark, root, account, region))
+    kept = new_work_dir(spark, "csv-rows")
+    parsed.write.parquet(kept)
+    return refresh_reports(spark, report_table.read_table(spark, kept, parsed.schema), directory, output, as_of)

@@ -97,6 +97,13 @@ def test_csv_folder_keeps_text_and_selects_accounts_and_regions(spark, work_dir)
     assert [tuple(r) for r in nothing.collect()] == [("overall_metrics", None, 0, 0, 0.0)]
 
 
+def test_reports_parse_the_csv_files_once(spark, work_dir):
+    _land_csv(work_dir, "logs/1/user_report/r/a.csv", [["2024-04-01", "u", "IDE", "1", "1", "1", "Pro", "false", "0", "1", "p"]])
+    names = spark.createDataFrame([], tables.USER_DIRECTORY_SCHEMA)
+    report = snapshot.csv_folder_reports(spark, work_dir, names, f"{work_dir}-out")
+    assert report.count() == 4 and report.inputFiles() and not [f for f in report.inputFiles() if f.endswith(".csv")]
+
+
 def test_csv_with_other_header_fails_instead_of_shifting(spark, work_dir):
     _land_csv(work_dir, "logs/1/user_report/r/a.csv", [])
     with open(f"{work_dir}/logs/1/user_report/r/a.csv", "w") as fh:
