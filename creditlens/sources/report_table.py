@@ -148,11 +148,12 @@ def compact_days(spark: SparkSession, path: str, days: list, staging: str,
     replace_days(spark, path, rows_of_days(spark, path, days, schema), staging, schema)
 
 
-def _days_and_files(table: DataFrame) -> DataFrame:
+def _days_and_files(table: DataFrame, compared: bool = True) -> DataFrame:
     """Per day: rows, a sum over the rows that doesn't depend on their order, data files, their bytes
-    and the largest one's."""
+    and the largest one's. Unless rows are ``compared``, the sum is 0 and no values are read."""
     columns = [c for c in table.columns if c not in (PARTITION_COLUMN, FILE_COLUMN)]
-    files = table.select(PARTITION_COLUMN, F.xxhash64(*columns).cast("decimal(38,0)").alias("row"), "_metadata.file_path", "_metadata.file_size") \
+    row = F.xxhash64(*columns) if compared else F.lit(0)
+    files = table.select(PARTITION_COLUMN, row.cast("decimal(38,0)").alias("row"), "_metadata.file_path", "_metadata.file_size") \
         .groupBy(PARTITION_COLUMN, "file_path", "file_size").agg(F.count(F.lit(1)).alias("rows"), F.sum("row").alias("digest"))
     return files.groupBy(PARTITION_COLUMN).agg(
         F.sum("rows").alias("rows"), F.sum("digest").alias("digest"), F.count(F.lit(1)).alias("files"),
@@ -199,6 +200,6 @@ def compact_table(spark: SparkSession, path: str, target_bytes: int = TARGET_FIL
         raise RowsChanged(f"compaction would change the rows of {changed[:5]}")
     if files:
         _replace_from(spark, path, staging, [])
-    left = {r[PARTITION_COLUMN]: r for r in _days_and_files(read(path)).collect()} if files else before
+    left = {r[PARTITION_COLUMN]: r for r in _days_and_files(read(path), compared=False).collect()} if files else before
     return spark.createDataFrame([(day, r.rows, r.files, left[day].files) for day, r in before.items()],
                                  "date date, rows long, files_before long, files_after long")

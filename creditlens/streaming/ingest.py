@@ -90,7 +90,8 @@ def ingest_batch(lines: DataFrame, load_id: int, target: str, stream: str = "def
         return
     done = loads.where((F.col("phase") == COMMITTED) & ~this_batch).select(F.col("file_path").alias("path"), "first_line", "last_line", F.col("header").alias("old_header"))
     loaded = (F.col("file_path") == F.col("path")) & F.col("line_no").between(F.col("first_line"), F.col("last_line"))
-    fresh = lines.join(done, loaded, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    # A landed file is often read by one task; its lines are dealt out, as parsing them takes the time.
+    fresh = lines.join(done, loaded, "left_anti").repartition("file_path", "line_no").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Further lines of a file may come without its header, which the first load has noted.
         headers = fresh.select("file_path").distinct().join(file_headers(lines), "file_path", "left") \

@@ -198,6 +198,14 @@ def test_aggregate_state_refuses_a_second_checkpoint(spark, work_dir):
         aggregates.run_aggregate(spark, "daily_activity", landing, state, os.path.join(work_dir, "ckpt-b"))
 
 
+def test_lines_of_a_landed_file_are_dealt_out_for_parsing(spark, work_dir, monkeypatch):
+    plans, classify = [], ingest.classify_lines
+    monkeypatch.setattr(ingest, "classify_lines", lambda lines, headers: plans.append(
+        lines._jdf.queryExecution().executedPlan().toString()) or classify(lines, headers))
+    ingest.ingest_batch(spark.createDataFrame(WAVE1, REPORT_LINES_SCHEMA).coalesce(1), 0, os.path.join(work_dir, "table"))
+    assert len(plans) == 1 and "REPARTITION_BY_COL" in plans[0]
+
+
 def test_compacting_days_keeps_rows(spark, work_dir, seeded):
     target, seed = seeded
     landing = os.path.join(work_dir, "landing")
