@@ -4,6 +4,7 @@ import os
 
 from conftest import data_dir
 from creditlens.__main__ import main
+from creditlens.streaming.aggregates import read_aggregate
 
 
 def test_cli_writes_report(spark, work_dir):
@@ -26,4 +27,4 @@ def test_cli_incremental_runs(spark, work_dir):
     main(["aggregate:daily_activity", "--landing", landing, "--state", state,
           "--checkpoint", os.path.join(work_dir, "c2")])
     assert spark.read.parquet(target).count() == 3
-    assert spark.read.parquet(os.path.join(state, "deltas")).count() == 2
+    assert read_aggregate(spark, "daily_activity", state).count() == 2
